@@ -16,7 +16,7 @@ Keys and declared lengths always come from the catalog, never from the code.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spec(spark: SparkSession, data_dir: str, table: str) -> TableSpec:
-    """The pair's keys and declared lengths from the catalog."""
+    """The pair's keys and declared lengths from the catalog (read once per data folder:
+    the catalog describes the warehouse and does not change while jobs run)."""
+    return _spec(spark, data_dir.rstrip("/"), table)
+
+
+@lru_cache(maxsize=64)
+def _spec(spark: SparkSession, data_dir: str, table: str) -> TableSpec:
     return catalog.table_spec(
         read(spark, data_dir, "meta_keys"), read(spark, data_dir, "meta_columns"), HISTORY_SCHEMA, table,
         STAGING_SCHEMA, table,
