@@ -1,6 +1,7 @@
 """Continuous checks over a history table read as a stream of appended rows.
 
-Both monitors keep their progress and state in the query's checkpoint: the file source
+Both monitors use only Spark's built-in streaming operators and keep their progress and
+state in the query's checkpoint: the file source
 logs which files each micro-batch read, and the state store holds the running
 aggregates, so a restart resumes after the last committed batch and counts no row twice.
 Their sinks are idempotent per batch id, which makes the replay of an uncommitted batch
@@ -9,14 +10,10 @@ after a failure harmless.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strataudit.functions.text import col, load_date
 
@@ -49,50 +46,35 @@ def read_freshness(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema("table_name string, max_load_date date, row_count bigint").parquet(sink)
 
 
-_DELTA_SCHEMA = "old_count long, new_count long"
-_COUNT_STATE = "count long"
-
-
 def start_duplicate_key_monitor(stream: DataFrame, key, sink: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Running count of duplicated key values and surplus rows of a stream.
 
-    The state store keeps one row count per key value (NULL parts group together). Each
-    batch emits, per key it touched, the count before and after; the batch's change to
-    the totals is aggregated from those and written under its batch id, overwriting any
-    earlier attempt of the same batch. The totals are the sum over batches.
+    Spark's streaming aggregation keeps one row count per key value in the state store
+    (NULL parts group together) and, in update mode, emits the new count of every key a
+    batch touched. Only keys that now hold two or more rows are logged, under the batch
+    id (a replayed batch overwrites its own entry). Because counts only grow, the log
+    answers both questions: every logged key is duplicated, and its largest logged count
+    minus one is its surplus. The log holds duplicated keys only, so reading the totals
+    stays cheap however many distinct keys the stream has seen.
     """
-    def count_key_rows(key_value, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Defined inside the function so that it travels to the Python workers by value.
-        old = state.get[0] if state.exists else 0
-        new = old + sum(len(p) for p in pdfs)
-        state.update((new,))
-        yield pd.DataFrame({"old_count": [old], "new_count": [new]})
-
-    keyed = stream.select(*[col(k) for k in key])
-    deltas = keyed.groupBy(*[col(k) for k in key]).applyInPandasWithState(
-        count_key_rows, _DELTA_SCHEMA, _COUNT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    counts = stream.groupBy(*[col(k) for k in key]).agg(F.count(F.lit(1)).alias("rows"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        change = batch.agg(
-            F.count_if((F.col("old_count") < 2) & (F.col("new_count") >= 2)).cast("bigint").alias("duplicate_keys"),
-            F.sum(F.col("new_count") - F.col("old_count") - F.when(F.col("old_count") == 0, 1).otherwise(0))
-            .cast("bigint").alias("surplus_rows"),
-        )
-        change.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    writer = deltas.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+        batch.where(F.col("rows") >= 2).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_duplicate_keys(spark: SparkSession, sink: str) -> DataFrame:
-    """Current totals: the sum of every committed batch's change."""
-    parts = spark.read.schema("duplicate_keys bigint, surplus_rows bigint, batch_id bigint").parquet(sink)
-    return parts.agg(
-        F.coalesce(F.sum("duplicate_keys"), F.lit(0)).cast("bigint").alias("duplicate_keys"),
-        F.coalesce(F.sum("surplus_rows"), F.lit(0)).cast("bigint").alias("surplus_rows"),
+def read_duplicate_keys(spark: SparkSession, sink: str, key) -> DataFrame:
+    """Current totals: duplicate_keys and surplus_rows from the log of duplicated keys."""
+    log = spark.read.parquet(sink)
+    per_key = log.groupBy(*[col(k) for k in key]).agg(F.max("rows").alias("rows"))
+    return per_key.agg(
+        F.count(F.lit(1)).cast("bigint").alias("duplicate_keys"),
+        F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"),
     )
 
 
