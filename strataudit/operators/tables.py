@@ -122,7 +122,7 @@ def hot_keys(df: DataFrame, key: str, top: int = 10) -> DataFrame:
     the per-key counts keeps only its own top rows before they are merged.
     """
     counts = key_counts(df, [key])
-    total = counts.agg(F.sum("rows").alias("_total"))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
     best = counts.orderBy(F.col("rows").desc(), col(key).asc_nulls_last()).limit(top)
     ranked = best.withColumn(
         "rank",

@@ -401,11 +401,11 @@ def increment_diff(history: DataFrame, staging: DataFrame, spec: TableSpec) -> D
     ins, inb, changed, fl = F.col("in_staging"), F.col("in_history"), F.col("_changed"), F.col("_flag")
     take_s = ins & (~inb | (fl == 1) | ((fl == 0) & changed))
     take_b = ~ins & inb & (fl == 0)
-    vals_s = [F.col(f"s_c{j}").alias(f"v{j}") for j in range(len(business))]
-    vals_b = [F.col(f"b_c{j}").alias(f"v{j}") for j in range(len(business))]
     keys = [col(k) for k in key]
-    expected = p.where(take_s).select(*keys, *vals_s, F.lit(0).alias("f")).unionByName(
-        p.where(take_b).select(*keys, *vals_b, F.lit(1).alias("f"))
+    expected = p.where(take_s | take_b).select(
+        *keys,
+        *[F.when(take_s, F.col(f"s_c{j}")).otherwise(F.col(f"b_c{j}")).alias(f"v{j}") for j in range(len(business))],
+        F.when(take_s, F.lit(0)).otherwise(F.lit(1)).alias("f"),
     )
     first = _ts_lit(bounds.first, history, spec.load_ts)
     loaded = history.where(col(spec.load_ts) >= first).select(

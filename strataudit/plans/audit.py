@@ -156,14 +156,19 @@ def table_reports(pair: LayerPair, checks=DEFAULT_CHECKS, buckets: int = 4):
     if chosen & {1, 12}:
         if spec.key:
             kc = tabops.key_counts(h, spec.key)
-            if 1 in chosen:
-                extras.append(kc.agg(F.count_if(F.col("rows") > 1).cast("bigint").alias("ods_pk_doubles")))
-            if 12 in chosen:
-                bk = spec.business_key
-                if bk:
-                    per_bk = kc.groupBy(*[col(k) for k in bk]).count()
-                    extras.append(per_bk.agg(F.count(F.lit(1)).alias("bk_counts")))
-                else:
+            bk = spec.business_key
+            if 12 in chosen and bk:
+                # One chain serves both checks: duplicated full keys are summed per
+                # business key, then business keys are counted.
+                per_bk = kc.groupBy(*[col(k) for k in bk]).agg(
+                    F.count_if(F.col("rows") > 1).alias("_dups"))
+                both = per_bk.agg(F.count(F.lit(1)).alias("bk_counts"),
+                                  F.sum("_dups").cast("bigint").alias("ods_pk_doubles"))
+                extras.append(both if 1 in chosen else both.select("bk_counts"))
+            else:
+                if 1 in chosen:
+                    extras.append(kc.agg(F.count_if(F.col("rows") > 1).cast("bigint").alias("ods_pk_doubles")))
+                if 12 in chosen:
                     extras.append(tabops._one_null_row(h, "bk_counts", "bigint"))
         else:
             if 1 in chosen:
