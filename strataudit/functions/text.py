@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strataudit.functions.sql import ident
+
 # Well-formed UTF-8 byte sequences (Unicode Standard, table 3-7) written over the hex
 # text of a value, longest forms first, followed by "any single byte". Scanning a hex
 # string with this alternation consumes whole bytes, so each match is either one valid
@@ -39,58 +41,74 @@ def byte_length(c: Column) -> Column:
     return F.octet_length(c)
 
 
-def char_length(c: Column) -> Column:
-    """Characters of a string: each valid UTF-8 character counts 1, each stray byte 1.
+def char_length_sql(e: str) -> str:
+    """SQL for the characters of a string: each valid UTF-8 character counts 1, each stray
+    byte 1. Valid values use Spark's code-point count; only invalid values take the slower
+    path that counts matches of the byte-sequence pattern over the value's hex text."""
+    counted = f"length(regexp_replace(hex(CAST({e} AS BINARY)), '{_UTF8_CHAR_OR_BYTE_HEX}', 'x'))"
+    return f"CASE WHEN is_valid_utf8({e}) THEN char_length({e}) ELSE {counted} END"
 
-    Valid values use Spark's code-point count; only invalid values take the slower path
-    that counts matches of the byte-sequence pattern over the value's hex text.
-    """
-    counted = F.length(F.regexp_replace(F.hex(c.cast("binary")), _UTF8_CHAR_OR_BYTE_HEX, "x"))
-    return F.when(F.is_valid_utf8(c), F.char_length(c)).otherwise(counted)
 
+def char_length(name: str) -> Column:
+    return F.expr(char_length_sql(ident(name)))
 
-def shortest_double_text(c: Column, is_float: bool = False) -> Column:
-    """Shortest decimal text that reads back as the same number, with a fractional digit.
 
-    Finds the fewest decimals d (1..17) for which rounding keeps the value, then prints
-    with exactly d decimals, so 1e7 reads ``10000000.0`` and 0.002 reads ``0.002``.
-    Values needing more than 17 decimals fall back to Spark's own text.
-    """
-    x = c.cast("double")
-    out = None
+def shortest_double_sql(e: str, is_float: bool = False) -> str:
+    """SQL for the shortest decimal text that reads back as the same number, with at least
+    one fractional digit: the fewest decimals d (1..17) for which rounding keeps the value,
+    printed with exactly d decimals, so 1e7 reads ``10000000.0`` and 0.002 reads ``0.002``.
+    Values needing more than 17 decimals fall back to Spark's own text."""
+    x = f"CAST({e} AS DOUBLE)"
+    branches = []
     for d in range(1, 18):
-        rounded = F.round(x, d)
-        same = (rounded.cast("float") == c) if is_float else (rounded == x)
-        text = F.format_string(f"%.{d}f", x)
-        out = F.when(same, text) if out is None else out.when(same, text)
-    return out.otherwise(c.cast("string"))
+        same = f"CAST(round({x}, {d}) AS FLOAT) = {e}" if is_float else f"round({x}, {d}) = {x}"
+        branches.append(f"WHEN {same} THEN format_string('%.{d}f', {x})")
+    return f"CASE {' '.join(branches)} ELSE CAST({e} AS STRING) END"
+
+
+def shortest_double_text(name: str, is_float: bool = False) -> Column:
+    return F.expr(shortest_double_sql(ident(name), is_float))
 
 
-def value_text(c: Column, dt: T.DataType) -> Column:
-    """A value as comparable text: strings as stored, numbers in plain decimal digits,
-    decimals with their scale, dates ``YYYY-MM-DD``, timestamps ``YYYY-MM-DD HH:MM:SS``."""
+def value_text_sql(e: str, dt: T.DataType) -> str:
+    """SQL for a value as comparable text: strings as stored, numbers in plain decimal
+    digits, decimals with their scale, dates ``YYYY-MM-DD``, timestamps
+    ``YYYY-MM-DD HH:MM:SS``."""
     if is_text_type(dt):
-        return c
+        return e
     if isinstance(dt, T.DoubleType):
-        return shortest_double_text(c)
+        return shortest_double_sql(e)
     if isinstance(dt, T.FloatType):
-        return shortest_double_text(c, is_float=True)
+        return shortest_double_sql(e, is_float=True)
     if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    return c.cast("string")
+        return f"date_format({e}, 'yyyy-MM-dd HH:mm:ss')"
+    return f"CAST({e} AS STRING)"
 
 
-def key_text(df, key) -> Column:
-    """Key parts as text joined by ``|``; a NULL part is empty text."""
+def value_text(name: str, dt: T.DataType) -> Column:
+    return F.expr(value_text_sql(ident(name), dt))
+
+
+def key_text_sql(df, key) -> str:
+    """SQL for key parts as text joined by ``|``; a NULL part is empty text."""
     fields = {f.name: f.dataType for f in df.schema.fields}
-    parts = [F.coalesce(value_text(F.col(_q(k)), fields[k]), F.lit("")) for k in key]
-    return F.concat_ws("|", *parts)
+    parts = [f"coalesce({value_text_sql(ident(k), fields[k])}, '')" for k in key]
+    return f"concat_ws('|', {', '.join(parts)})"
 
 
-def md5_bucket(text: Column, buckets: int) -> Column:
-    """Bucket of a text: first 8 hex digits of its MD5 digest, unsigned, modulo ``buckets``."""
-    head = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-    return F.pmod(head, F.lit(buckets)).cast("int")
+def key_text(df, key) -> Column:
+    return F.expr(key_text_sql(df, key))
+
+
+def md5_bucket_sql(text_sql: str, buckets: int) -> str:
+    """SQL for the bucket of a text: the first 8 hex digits of its MD5 digest, read as an
+    unsigned number, modulo ``buckets``."""
+    return f"CAST(pmod(CAST(conv(substring(md5({text_sql}), 1, 8), 16, 10) AS BIGINT), {int(buckets)}) AS INT)"
+
+
+def load_date_sql(e: str) -> str:
+    """SQL for the calendar date of a load time, NULL times counting as the sentinel date."""
+    return f"coalesce(to_date({e}), DATE'{SENTINEL_DATE}')"
 
 
 def load_date(ts: Column) -> Column:
@@ -98,14 +116,9 @@ def load_date(ts: Column) -> Column:
     return F.coalesce(F.to_date(ts), F.lit(SENTINEL_DATE).cast("date"))
 
 
-def _q(name: str) -> str:
-    """Quote a column name so dots and spaces are taken literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def col(name: str) -> Column:
     """Column by exact name, dots and spaces taken literally."""
-    return F.col(_q(name))
+    return F.col(ident(name))
 
 
 def all_present(cols) -> Column:

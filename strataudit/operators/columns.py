@@ -8,13 +8,12 @@ scanned once however many columns it has, and the aggregate stays a hash aggrega
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strataudit.functions.text import byte_length, char_length, col, is_text_type, value_text
+from strataudit.functions.sql import ident, number, text
+from strataudit.functions.text import char_length_sql, is_text_type, value_text_sql
 
 PROFILE_SCHEMA = (
     "column_name string, ordinal int, is_text boolean, is_empty int, invalid_rows bigint, "
@@ -29,64 +28,60 @@ def _declared(lengths: dict | None, name: str):
     return None
 
 
-def profile_exprs(df: DataFrame, chars: bool = False) -> list:
-    """Aggregate expressions for every column of ``df``: a non-empty count, and for text
-    columns the invalid-UTF-8 count, the longest value in bytes and optionally in
+def profile_exprs(df: DataFrame, chars: bool = False) -> list[str]:
+    """Aggregate expressions (SQL text) for every column of ``df``: a non-empty count, and
+    for text columns the invalid-UTF-8 count, the longest value in bytes and optionally in
     characters. Names are ``_p{i}_...`` by column position."""
     exprs = []
     for i, f in enumerate(df.schema.fields):
-        c = col(f.name)
+        c = ident(f.name)
         if is_text_type(f.dataType):
-            exprs.append(F.count_if(c.isNotNull() & (c != "")).alias(f"_p{i}_ne"))
-            exprs.append(F.count_if(~F.is_valid_utf8(c)).alias(f"_p{i}_bad"))
-            exprs.append(F.max(byte_length(c)).alias(f"_p{i}_len"))
+            exprs.append(f"count_if({c} IS NOT NULL AND {c} <> '') AS _p{i}_ne")
+            exprs.append(f"count_if(NOT is_valid_utf8({c})) AS _p{i}_bad")
+            exprs.append(f"max(octet_length({c})) AS _p{i}_len")
             if chars:
-                exprs.append(F.max(char_length(c)).alias(f"_p{i}_chr"))
+                exprs.append(f"max({char_length_sql(c)}) AS _p{i}_chr")
         else:
-            exprs.append(F.count(c).alias(f"_p{i}_ne"))
+            exprs.append(f"count({c}) AS _p{i}_ne")
     return exprs
 
 
-def profile_rows(agg: DataFrame, schema: T.StructType, lengths: dict | None = None,
-                 chars: bool = False, keep=()) -> DataFrame:
-    """Turn the one-row aggregate of ``profile_exprs`` into one row per column."""
-    null_int = F.lit(None).cast("int")
+def profile_rows_sql(schema: T.StructType, lengths: dict | None = None, chars: bool = False) -> str:
+    """SQL turning the one-row aggregate of ``profile_exprs`` into one row per column."""
     structs = []
     for i, f in enumerate(schema.fields):
-        text = is_text_type(f.dataType)
-        declared = _declared(lengths, f.name) if text else None
-        d = F.lit(declared).cast("bigint")
-        if text:
-            length = F.col(f"_p{i}_len").cast("int")
-            chr_len = F.col(f"_p{i}_chr").cast("int") if chars else null_int
-            bad = F.col(f"_p{i}_bad").cast("bigint")
-            at = F.lit(0) if declared is None else F.coalesce((length >= d).cast("int"), F.lit(0))
-            at_c = F.lit(0) if declared is None or not chars else F.coalesce((chr_len >= d).cast("int"), F.lit(0))
+        is_text = is_text_type(f.dataType)
+        declared = _declared(lengths, f.name) if is_text else None
+        d = f"CAST({number(declared)} AS BIGINT)"
+        if is_text:
+            length = f"CAST(_p{i}_len AS INT)"
+            chr_len = f"CAST(_p{i}_chr AS INT)" if chars else "CAST(NULL AS INT)"
+            bad = f"CAST(_p{i}_bad AS BIGINT)"
+            at = "0" if declared is None else f"coalesce(CAST({length} >= {declared} AS INT), 0)"
+            at_c = "0" if declared is None or not chars else f"coalesce(CAST({chr_len} >= {declared} AS INT), 0)"
         else:
-            length = chr_len = null_int
-            bad = F.lit(None).cast("bigint")
-            at = at_c = null_int
+            length = chr_len = at = at_c = "CAST(NULL AS INT)"
+            bad = "CAST(NULL AS BIGINT)"
         structs.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(i + 1).alias("ordinal"),
-                F.lit(text).alias("is_text"),
-                (F.col(f"_p{i}_ne") == 0).cast("int").alias("is_empty"),
-                bad.alias("invalid_rows"),
-                length.alias("observed_length"),
-                chr_len.alias("observed_chars"),
-                d.alias("declared_length"),
-                at.cast("int").alias("at_limit"),
-                at_c.cast("int").alias("at_limit_chars"),
-            )
+            f"named_struct('column_name', {text(f.name)}, 'ordinal', {i + 1}, 'is_text', {str(is_text).lower()}, "
+            f"'is_empty', CAST(_p{i}_ne = 0 AS INT), 'invalid_rows', {bad}, 'observed_length', {length}, "
+            f"'observed_chars', {chr_len}, 'declared_length', {d}, 'at_limit', CAST({at} AS INT), "
+            f"'at_limit_chars', CAST({at_c} AS INT))"
         )
-    return agg.select(*keep, F.inline(F.array(*structs)))
+    return f"inline(array({', '.join(structs)}))"
+
+
+def profile_rows(agg: DataFrame, schema: T.StructType, lengths: dict | None = None,
+                 chars: bool = False, keep=()) -> DataFrame:
+    """One row per column from the aggregate of ``profile_exprs``; ``keep`` lists SQL
+    expressions to carry in front (such as the table's name)."""
+    return agg.selectExpr(*keep, profile_rows_sql(schema, lengths, chars))
 
 
 def column_profile(df: DataFrame, lengths: dict | None = None, chars: bool = False) -> DataFrame:
     """One row per column: ordinal, is_text, is_empty, invalid_rows, observed_length,
     observed_chars, declared_length, at_limit, at_limit_chars (one scan of ``df``)."""
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *profile_exprs(df, chars))
+    agg = df.selectExpr("count(1) AS _rows", *profile_exprs(df, chars))
     return profile_rows(agg, df.schema, lengths, chars)
 
 
@@ -117,12 +112,17 @@ def length_stats(df: DataFrame, lengths: dict) -> DataFrame:
 
 def _positions(df: DataFrame, names: list) -> DataFrame:
     """A small frame of (pos, column_name) for the listed columns."""
-    arr = F.array(*[F.lit(n) for n in names])
-    return df.sparkSession.range(len(names)).select(
-        F.col("id").cast("int").alias("pos"), F.element_at(arr, F.col("id").cast("int") + 1).alias("column_name")
+    arr = ", ".join(text(n) for n in names)
+    return df.sparkSession.range(len(names)).selectExpr(
+        "CAST(id AS INT) AS pos", f"element_at(array({arr}), CAST(id AS INT) + 1) AS column_name"
     )
 
 
+def _unpivot_sql(values: list[str]) -> str:
+    pairs = ", ".join(f"named_struct('pos', {i}, 'value', {v})" for i, v in enumerate(values))
+    return f"inline(array({pairs}))"
+
+
 def top_values(df: DataFrame, columns=None) -> DataFrame:
     """Most frequent value per column with its count, the row total and its share.
 
@@ -134,23 +134,19 @@ def top_values(df: DataFrame, columns=None) -> DataFrame:
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     names = [f.name for f in fields]
-    pairs = F.array(*[F.struct(F.lit(i).alias("pos"), value_text(col(f.name), f.dataType).alias("value"))
-                      for i, f in enumerate(fields)])
-    counts = df.select(F.inline(pairs)).groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
+    pairs = df.selectExpr(_unpivot_sql([value_text_sql(ident(f.name), f.dataType) for f in fields]))
+    counts = pairs.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("pos").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").isNull().alias("is_null"),
-                       F.col("value"), F.col("n"))).alias("b"),
+        F.expr("min(named_struct('neg', -n, 'is_null', value IS NULL, 'value', value, 'n', n))").alias("b"),
         F.sum("n").alias("row_count"),
     )
     out = _positions(df, names).join(best, "pos", "left")
-    rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
-    top = F.coalesce(F.col("b.n"), F.lit(0)).cast("bigint")
-    return out.select(
+    return out.selectExpr(
         "column_name",
-        F.col("b.value").alias("top_value"),
-        top.alias("top_count"),
-        rows.alias("row_count"),
-        (F.floor(F.try_divide(top * 10000, rows)) / 100.0).alias("top_pct"),
+        "b.value AS top_value",
+        "CAST(coalesce(b.n, 0) AS BIGINT) AS top_count",
+        "CAST(coalesce(row_count, 0) AS BIGINT) AS row_count",
+        "CAST(floor(try_divide(coalesce(b.n, 0) * 10000, coalesce(row_count, 0))) AS DOUBLE) / 100 AS top_pct",
     )
 
 
@@ -166,36 +162,31 @@ def approx_top_values(df: DataFrame, columns=None, support: float = 0.005) -> Da
     """
     fields = [f for f in df.schema.fields if is_text_type(f.dataType) and (columns is None or f.name in columns)]
     names = [f.name for f in fields]
-    hexed = df.select(*[F.hex(col(f.name).cast("binary")).alias(f"h{i}") for i, f in enumerate(fields)])
-    sketch = hexed.stat.freqItems([f"h{i}" for i in range(len(fields))], support)
-    cands = sketch.select(
-        F.inline(F.array(*[F.struct(F.lit(i).alias("pos"), F.col(f"h{i}_freqItems").alias("items"))
-                           for i in range(len(fields))]))
-    ).select("pos", F.explode("items").alias("value")).where(F.col("value").isNotNull())
-    pairs = hexed.select(
-        F.inline(F.array(*[F.struct(F.lit(i).alias("pos"), F.col(f"h{i}").alias("value")) for i in range(len(fields))]))
-    )
+    n = len(fields)
+    hexed = df.selectExpr(*[f"hex(CAST({ident(f.name)} AS BINARY)) AS h{i}" for i, f in enumerate(fields)])
+    sketch = hexed.stat.freqItems([f"h{i}" for i in range(n)], support)
+    cands = sketch.selectExpr(
+        "inline(array(" + ", ".join(f"named_struct('pos', {i}, 'items', h{i}_freqItems)" for i in range(n)) + "))"
+    ).selectExpr("pos", "explode(items) AS value").where("value IS NOT NULL")
+    pairs = hexed.selectExpr(_unpivot_sql([f"h{i}" for i in range(n)]))
     counted = (
         pairs.join(F.broadcast(cands.distinct()), ["pos", "value"], "left_semi")
         .groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("pos").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("value"), F.col("n"))).alias("b"))
+        .groupBy("pos").agg(F.expr("min(named_struct('neg', -n, 'value', value, 'n', n))").alias("b"))
     )
-    totals = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(col(f.name).isNull()).alias(f"_n{i}") for i, f in enumerate(fields)],
+    totals = df.selectExpr(
+        "count(1) AS _rows", *[f"count_if({ident(f.name)} IS NULL) AS _n{i}" for i, f in enumerate(fields)]
     )
-    nulls = totals.select(
+    nulls = totals.selectExpr(
         "_rows",
-        F.inline(F.array(*[F.struct(F.lit(i).alias("pos"), F.col(f"_n{i}").alias("nulls")) for i in range(len(fields))])),
+        "inline(array(" + ", ".join(f"named_struct('pos', {i}, 'nulls', _n{i})" for i in range(n)) + "))",
     )
     out = _positions(df, names).join(nulls, "pos").join(counted, "pos", "left")
-    best_n = F.coalesce(F.col("b.n"), F.lit(0))
-    null_wins = F.col("nulls") > best_n
-    return out.select(
+    return out.selectExpr(
         "column_name",
-        F.when(null_wins, F.lit(None)).otherwise(F.unhex(F.col("b.value")).cast("string")).alias("top_value"),
-        F.when(null_wins, F.col("nulls")).otherwise(best_n).cast("bigint").alias("approx_count"),
-        F.col("_rows").cast("bigint").alias("row_count"),
+        "CASE WHEN nulls > coalesce(b.n, 0) THEN NULL ELSE CAST(unhex(b.value) AS STRING) END AS top_value",
+        "CAST(CASE WHEN nulls > coalesce(b.n, 0) THEN nulls ELSE coalesce(b.n, 0) END AS BIGINT) AS approx_count",
+        "CAST(_rows AS BIGINT) AS row_count",
     )
 
 
@@ -204,19 +195,18 @@ def invalid_text_rows(df: DataFrame, key: str | None, load_ts: str | None) -> Da
     column_name, byte_length. Rows are first filtered to those with any invalid value,
     so only those few are unpivoted."""
     fields = [f for f in df.schema.fields if is_text_type(f.dataType)]
-    key_col = col(key) if key else F.lit(None).cast("bigint")
-    ts_col = col(load_ts) if load_ts else F.lit(None).cast("timestamp_ntz")
+    key_sql = ident(key) if key else "CAST(NULL AS BIGINT)"
+    ts_sql = ident(load_ts) if load_ts else "CAST(NULL AS TIMESTAMP_NTZ)"
     if not fields:
-        return df.select(key_col.alias("key_value"), ts_col.alias("tech_load_ts"),
-                         F.lit(None).cast("string").alias("column_name"),
-                         F.lit(None).cast("int").alias("byte_length")).limit(0)
-    any_bad = reduce(lambda a, b: a | b, [F.coalesce(~F.is_valid_utf8(col(f.name)), F.lit(False)) for f in fields])
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), col(f.name).alias("value")) for f in fields])
+        return df.selectExpr(f"{key_sql} AS key_value", f"{ts_sql} AS tech_load_ts",
+                             "CAST(NULL AS STRING) AS column_name", "CAST(NULL AS INT) AS byte_length").limit(0)
+    any_bad = " OR ".join(f"coalesce(NOT is_valid_utf8({ident(f.name)}), false)" for f in fields)
+    pairs = ", ".join(f"named_struct('column_name', {text(f.name)}, 'value', {ident(f.name)})" for f in fields)
     return (
         df.where(any_bad)
-        .select(key_col.alias("key_value"), ts_col.alias("tech_load_ts"), F.inline(pairs))
-        .where(~F.is_valid_utf8("value"))
-        .select("key_value", "tech_load_ts", "column_name", byte_length(F.col("value")).alias("byte_length"))
+        .selectExpr(f"{key_sql} AS key_value", f"{ts_sql} AS tech_load_ts", f"inline(array({pairs}))")
+        .where("NOT is_valid_utf8(value)")
+        .selectExpr("key_value", "tech_load_ts", "column_name", "octet_length(value) AS byte_length")
     )
 
 
@@ -226,14 +216,15 @@ def limit_length_counts(df: DataFrame, lengths: dict) -> DataFrame:
     fields = [(i, f, _declared(lengths, f.name)) for i, f in enumerate(df.schema.fields) if is_text_type(f.dataType)]
     fields = [(i, f, n) for i, f, n in fields if n is not None]
     if not fields:
-        return df.sparkSession.createDataFrame([], "column_name string, declared_length bigint, rows_at_limit bigint, rows_over_limit bigint")
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, declared_length bigint, rows_at_limit bigint, rows_over_limit bigint")
     exprs = []
     for i, f, n in fields:
-        blen = byte_length(col(f.name))
-        exprs += [F.count_if(blen == n).alias(f"_a{i}"), F.count_if(blen > n).alias(f"_o{i}")]
-    agg = df.agg(*exprs)
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(n).cast("bigint").alias("declared_length"),
-                 F.col(f"_a{i}").cast("bigint").alias("rows_at_limit"), F.col(f"_o{i}").cast("bigint").alias("rows_over_limit"))
+        exprs += [f"count_if(octet_length({ident(f.name)}) = {n}) AS _a{i}",
+                  f"count_if(octet_length({ident(f.name)}) > {n}) AS _o{i}"]
+    structs = ", ".join(
+        f"named_struct('column_name', {text(f.name)}, 'declared_length', CAST({n} AS BIGINT), "
+        f"'rows_at_limit', CAST(_a{i} AS BIGINT), 'rows_over_limit', CAST(_o{i} AS BIGINT))"
         for i, f, n in fields
-    ])))
+    )
+    return df.selectExpr(*exprs).selectExpr(f"inline(array({structs}))")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strataudit.functions.text import all_present, col, key_text, load_date, md5_bucket
+from strataudit.functions.text import all_present, col, key_text_sql, load_date, md5_bucket_sql
 
 
 def _one_null_row(df: DataFrame, name: str, dtype: str) -> DataFrame:
@@ -67,36 +67,32 @@ def approx_business_key_count(df: DataFrame, business_key, rsd: float = 0.01) ->
     return df.agg(F.approx_count_distinct(value, rsd).cast("double").alias("approx_keys"))
 
 
-def bucket_count_exprs(df: DataFrame, key, buckets: int = 4) -> list:
-    """Aggregate expressions ``_b0.._b{n-1}``: rows per MD5 bucket of the key text.
-
-    They are fixed-width counters, so they can join any other global aggregate over the
-    same table and cost no shuffle beyond the partial counters.
-    """
-    b = md5_bucket(key_text(df, key), buckets)
-    return [F.count_if(b == i).alias(f"_b{i}") for i in range(buckets)]
+def bucket_count_exprs(df: DataFrame, key, buckets: int = 4) -> list[str]:
+    """Aggregate expressions (SQL text) ``_b0.._b{n-1}``: rows per MD5 bucket of the key
+    text. They are fixed-width counters, so they can join any other global aggregate over
+    the same table and cost no shuffle beyond the partial counters."""
+    b = md5_bucket_sql(key_text_sql(df, key), buckets)
+    return [f"count_if({b} = {i}) AS _b{i}" for i in range(buckets)]
 
 
-def segmentation_from_counts(total: F.Column, bucket_cols: list) -> F.Column:
-    """Sorted distinct floor(bucket rows * 100 / total) of the non-empty buckets, as text."""
-    pcts = F.filter(
-        F.array(*[F.when(b > 0, F.floor(b * 100 / total)) for b in bucket_cols]),
-        lambda p: p.isNotNull(),
+def segmentation_sql(total: str, bucket_cols: list[str]) -> str:
+    """SQL for the sorted distinct floor(bucket rows * 100 / total) of the non-empty
+    buckets, written like ``'24%, 25%'``."""
+    pcts = ", ".join(f"CASE WHEN {b} > 0 THEN floor({b} * 100 / {total}) END" for b in bucket_cols)
+    return (
+        f"array_join(transform(array_sort(array_distinct(CAST(filter(array({pcts}), p -> p IS NOT NULL) "
+        f"AS ARRAY<BIGINT>))), p -> concat(CAST(p AS STRING), '%')), ', ')"
     )
-    ordered = F.array_sort(F.array_distinct(pcts.cast("array<bigint>")))
-    return F.array_join(F.transform(ordered, lambda p: F.concat(p.cast("string"), F.lit("%"))), ", ")
 
 
 def key_distribution(df: DataFrame, key, buckets: int = 4) -> DataFrame:
     """Rows per MD5 bucket of the key text, every bucket listed: bucket, row_count, pct."""
     if not key:
         return df.sparkSession.createDataFrame([], "bucket int, row_count bigint, pct double")
-    counts = df.agg(F.count(F.lit(1)).alias("_total"), *bucket_count_exprs(df, key, buckets))
-    stacked = counts.select(
+    counts = df.selectExpr("count(1) AS _total", *bucket_count_exprs(df, key, buckets))
+    stacked = counts.selectExpr(
         "_total",
-        F.inline(
-            F.array(*[F.struct(F.lit(i).alias("bucket"), F.col(f"_b{i}").alias("row_count")) for i in range(buckets)])
-        ),
+        "inline(array(" + ", ".join(f"named_struct('bucket', {i}, 'row_count', _b{i})" for i in range(buckets)) + "))",
     )
     return stacked.select(
         F.col("bucket").cast("int"),
@@ -109,10 +105,8 @@ def segmentation(df: DataFrame, key, buckets: int = 4) -> DataFrame:
     """Key skew summary such as ``'24%, 25%'``; NULL without a key."""
     if not key:
         return _one_null_row(df, "segmentation", "string")
-    counts = df.agg(F.count(F.lit(1)).alias("_total"), *bucket_count_exprs(df, key, buckets))
-    return counts.select(
-        segmentation_from_counts(F.col("_total"), [F.col(f"_b{i}") for i in range(buckets)]).alias("segmentation")
-    )
+    counts = df.selectExpr("count(1) AS _total", *bucket_count_exprs(df, key, buckets))
+    return counts.selectExpr(segmentation_sql("_total", [f"_b{i}" for i in range(buckets)]) + " AS segmentation")
 
 
 def hot_keys(df: DataFrame, key: str, top: int = 10) -> DataFrame:

@@ -26,7 +26,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataudit.functions.text import col, is_text_type, load_date
+from strataudit.functions.sql import ident, text
+from strataudit.functions.text import col, is_text_type, load_date, load_date_sql
 from strataudit.operators import columns as colops
 from strataudit.operators import tables as tabops
 from strataudit.operators.versions import reconcile
@@ -99,36 +100,32 @@ def detail_columns(checks) -> list[str]:
 
 def _history_aggregate(pair: LayerPair, checks: set, buckets: int) -> DataFrame:
     h, spec = pair.history, pair.spec
-    exprs = [F.count(F.lit(1)).alias("_rows")]
+    exprs = ["count(1) AS _rows"]
     if 5 in checks:
-        exprs.append(F.max(load_date(col(spec.load_ts))).alias("_fresh"))
+        exprs.append(f"max({load_date_sql(ident(spec.load_ts))}) AS _fresh")
     if checks & {2, 3, 4, 8}:
         exprs += colops.profile_exprs(h)
     if 9 in checks and spec.key:
         exprs += tabops.bucket_count_exprs(h, spec.key, buckets)
-    return h.agg(*exprs)
+    return h.selectExpr(*exprs)
 
 
 def _column_flag_sums(pair: LayerPair, checks: set) -> dict:
-    """General report counts of flagged columns, as expressions over the history aggregate."""
+    """General report counts of flagged columns, as SQL over the history aggregate."""
     fields = list(enumerate(pair.history.schema.fields))
+    texts = [(i, f) for i, f in fields if is_text_type(f.dataType)]
     out = {}
     if 2 in checks:
-        out["ods_null_fields"] = reduce(
-            lambda a, b: a + b, [(F.col(f"_p{i}_ne") == 0).cast("bigint") for i, _ in fields], F.lit(0).cast("bigint")
-        )
-    texts = [(i, f) for i, f in fields if is_text_type(f.dataType)]
+        out["ods_null_fields"] = " + ".join(["0"] + [f"CAST(_p{i}_ne = 0 AS BIGINT)" for i, _ in fields])
     if 3 in checks:
-        terms = []
+        terms = ["0"]
         for i, f in texts:
             n = pair.spec.declared_length(f.name)
             if n is not None:
-                terms.append(F.coalesce((F.col(f"_p{i}_len") >= n).cast("bigint"), F.lit(0).cast("bigint")))
-        out["ods_max_length"] = reduce(lambda a, b: a + b, terms, F.lit(0).cast("bigint"))
+                terms.append(f"coalesce(CAST(_p{i}_len >= {int(n)} AS BIGINT), 0)")
+        out["ods_max_length"] = " + ".join(terms)
     if 4 in checks:
-        out["ods_not_utf8"] = reduce(
-            lambda a, b: a + b, [(F.col(f"_p{i}_bad") > 0).cast("bigint") for i, _ in texts], F.lit(0).cast("bigint")
-        )
+        out["ods_not_utf8"] = " + ".join(["0"] + [f"CAST(_p{i}_bad > 0 AS BIGINT)" for i, _ in texts])
     return out
 
 
@@ -136,21 +133,20 @@ def table_reports(pair: LayerPair, checks=DEFAULT_CHECKS, buckets: int = 4):
     """General row and Detail rows of one non-empty pair, plus the frames worth caching."""
     chosen = set(checks)
     spec, h, s = pair.spec, pair.history, pair.staging
-    ident = [F.lit(spec.schema).alias("schema_name"), F.lit(spec.table).alias("table_name")]
+    names = [f"{text(spec.schema)} AS schema_name", f"{text(spec.table)} AS table_name"]
     hagg = _history_aggregate(pair, chosen, buckets).persist()
 
     values = {}
     if 11 in chosen:
-        values["ods_row_count"] = F.col("_rows").cast("bigint")
+        values["ods_row_count"] = "CAST(_rows AS BIGINT)"
     if 5 in chosen:
-        values["max_ts_ods"] = F.col("_fresh")
+        values["max_ts_ods"] = "_fresh"
     if 9 in chosen:
         values["segmentation"] = (
-            tabops.segmentation_from_counts(F.col("_rows"), [F.col(f"_b{i}") for i in range(buckets)])
-            if spec.key else F.lit(None).cast("string")
+            tabops.segmentation_sql("_rows", [f"_b{i}" for i in range(buckets)]) if spec.key else "CAST(NULL AS STRING)"
         )
     values.update(_column_flag_sums(pair, chosen))
-    general = hagg.select(*ident, *[v.alias(k) for k, v in values.items()])
+    general = hagg.selectExpr(*names, *[f"{v} AS {k}" for k, v in values.items()])
 
     extras = []
     if chosen & {1, 12}:
@@ -194,14 +190,15 @@ def table_reports(pair: LayerPair, checks=DEFAULT_CHECKS, buckets: int = 4):
         *[F.col(n).cast(typed[n]).alias(n) for n in general_columns(chosen)[2:]],
     )
 
-    detail = colops.profile_rows(hagg, h.schema, spec.lengths, keep=ident) if chosen & {2, 3, 4, 8} else (
-        h.sparkSession.range(1).select(
-            *ident,
-            F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"),
-                                        F.lit(is_text_type(f.dataType)).alias("is_text"))
-                               for i, f in enumerate(h.schema.fields)])),
+    if chosen & {2, 3, 4, 8}:
+        detail = colops.profile_rows(hagg, h.schema, spec.lengths, keep=names)
+    else:
+        structs = ", ".join(
+            f"named_struct('column_name', {text(f.name)}, 'ordinal', {i + 1}, "
+            f"'is_text', {str(is_text_type(f.dataType)).lower()})"
+            for i, f in enumerate(h.schema.fields)
         )
-    )
+        detail = h.sparkSession.range(1).selectExpr(*names, f"inline(array({structs}))")
     dvals = {}
     if 2 in chosen:
         dvals["null_cols"] = F.col("is_empty")

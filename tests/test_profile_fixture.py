@@ -134,11 +134,11 @@ def test_char_length_counts_stray_bytes(spark):
     df = spark.sql("SELECT CAST(X'E282AC41' AS STRING) v UNION ALL SELECT CAST(X'E28241' AS STRING) "
                    "UNION ALL SELECT CAST(X'41FF42' AS STRING)")
     from strataudit.functions.text import char_length
-    assert [r[0] for r in df.select(char_length(F.col("v"))).collect()] == [2, 3, 3]
+    assert [r[0] for r in df.select(char_length("v")).collect()] == [2, 3, 3]
 
 
 def test_double_text_is_shortest(spark):
     from strataudit.functions.text import shortest_double_text
     df = spark.sql("SELECT * FROM VALUES (9.608D), (0.0D), (1.0E7D), (0.002D), (-2.5D), (1.0E-4D) AS t(x)")
-    got = [r[0] for r in df.select(shortest_double_text(F.col("x"))).collect()]
+    got = [r[0] for r in df.select(shortest_double_text("x")).collect()]
     assert got == ["9.608", "0.0", "10000000.0", "0.002", "-2.5", "0.0001"]
