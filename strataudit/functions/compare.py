@@ -30,6 +30,19 @@ def any_differs(pairs) -> Column:
     return reduce(lambda x, y: x | y, terms)
 
 
+def differs_sql(a: str, b: str, dt: T.DataType) -> str:
+    """SQL form of ``differs`` over two expressions."""
+    if isinstance(dt, T.MapType):
+        a, b = f"array_sort(map_entries({a}))", f"array_sort(map_entries({b}))"
+    return f"NOT ({a} <=> {b})"
+
+
+def any_differs_sql(pairs) -> str:
+    """SQL form of ``any_differs``: false when there are no pairs."""
+    terms = [differs_sql(a, b, dt) for a, b, dt in pairs]
+    return "(" + " OR ".join(terms) + ")" if terms else "false"
+
+
 def orderable(dt: T.DataType) -> bool:
     """Whether Spark can sort by a column of this type (maps cannot)."""
     if isinstance(dt, T.MapType):

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strataudit.functions.compare import any_differs, orderable
+from strataudit.functions.compare import any_differs_sql, orderable
+from strataudit.functions.sql import ident
 from strataudit.functions.text import all_present, col
 from strataudit.spec import TableSpec
 
@@ -32,22 +33,24 @@ RESULT_SCHEMA = (
 )
 
 
-def version_order(df: DataFrame, key, load_ts: str, technical=()) -> list:
-    """Order of candidate versions within a key: newest load time first (NULL last), then
-    the business columns in table order (NULL last, text by bytes), then the remaining
-    technical columns, so exact ties are broken deterministically."""
+def version_order(df: DataFrame, key, load_ts: str, technical=()) -> str:
+    """SQL ordering of candidate versions within a key: newest load time first (NULL last),
+    then the business columns in table order (NULL last, text by bytes), then the
+    remaining technical columns, so exact ties are broken deterministically."""
     skip = {k.lower() for k in key} | {load_ts.lower()}
     tech = {t.lower() for t in technical}
     fields = [f for f in df.schema.fields if f.name.lower() not in skip and orderable(f.dataType)]
     business = [f.name for f in fields if f.name.lower() not in tech]
     rest = [f.name for f in fields if f.name.lower() in tech]
-    return [col(load_ts).desc_nulls_last()] + [col(c).asc_nulls_last() for c in business + rest]
+    return ", ".join([f"{ident(load_ts)} DESC NULLS LAST"] + [f"{ident(c)} ASC NULLS LAST" for c in business + rest])
 
 
 def latest_per_key(df: DataFrame, key, load_ts: str = "tech_load_ts", technical=("tech_job_id", "tech_is_deleted")) -> DataFrame:
     """The latest version of every key, all columns unchanged. NULL keys form one group."""
-    w = Window.partitionBy(*[col(k) for k in key]).orderBy(*version_order(df, key, load_ts, technical))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    part = ", ".join(ident(k) for k in key)
+    order = version_order(df, key, load_ts, technical)
+    ranked = df.selectExpr("*", f"row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS _rn")
+    return ranked.where("_rn = 1").drop("_rn")
 
 
 @dataclass(frozen=True)
@@ -113,37 +116,31 @@ def _pair_frame(staging_latest: DataFrame, baseline: DataFrame, key, business, f
     """Full outer join of latest staging rows (s_*) and baseline rows (b_*) on non-NULL
     key equality, with presence markers, a change flag and the baseline's deletion flag.
     ``carry`` names staging columns passed through as ``x_<name>``."""
-    s = staging_latest.select(
-        *[col(k).alias(f"s_k{i}") for i, k in enumerate(key)],
-        *[col(c).alias(f"s_c{j}") for j, c in enumerate(business)],
-        *[col(c).alias(f"x_{c}") for c in carry],
-        F.lit(True).alias("_in_s"),
+    s = staging_latest.selectExpr(
+        *[f"{ident(k)} AS s_k{i}" for i, k in enumerate(key)],
+        *[f"{ident(c)} AS s_c{j}" for j, c in enumerate(business)],
+        *[f"{ident(c)} AS {ident('x_' + c)}" for c in carry],
+        "true AS _in_s",
     )
-    b_cols = [col(c).alias(f"b_c{j}") for j, c in enumerate(business)]
-    b = baseline.select(
-        *[col(k).alias(f"b_k{i}") for i, k in enumerate(key)],
-        *b_cols,
-        (col(flag).alias("_flag") if flag else F.lit(0).alias("_flag")),
-        F.lit(True).alias("_in_b"),
+    b = baseline.selectExpr(
+        *[f"{ident(k)} AS b_k{i}" for i, k in enumerate(key)],
+        *[f"{ident(c)} AS b_c{j}" for j, c in enumerate(business)],
+        f"{ident(flag) if flag else '0'} AS _flag",
+        "true AS _in_b",
     )
-    cond = None
-    for i in range(len(key)):
-        term = s[f"s_k{i}"] == b[f"b_k{i}"]
-        cond = term if cond is None else cond & term
+    cond = F.expr(" AND ".join(f"s_k{i} = b_k{i}" for i in range(len(key))))
     joined = s.join(b, cond, "full")
     types = {f.name: f.dataType for f in staging_latest.schema.fields}
-    changed = any_differs(
-        [(F.col(f"s_c{j}"), F.col(f"b_c{j}"), types[c]) for j, c in enumerate(business)]
-    )
-    return joined.select(
-        *[F.coalesce(F.col(f"s_k{i}"), F.col(f"b_k{i}")).alias(k) for i, k in enumerate(key)],
-        F.coalesce("_in_s", F.lit(False)).alias("in_staging"),
-        F.coalesce("_in_b", F.lit(False)).alias("in_history"),
-        changed.alias("_changed"),
-        F.col("_flag"),
-        *[F.col(f"s_c{j}") for j in range(len(business))],
-        *[F.col(f"b_c{j}") for j in range(len(business))],
-        *[F.col(f"x_{c}") for c in carry],
+    changed = any_differs_sql([(f"s_c{j}", f"b_c{j}", types[c]) for j, c in enumerate(business)])
+    return joined.selectExpr(
+        *[f"coalesce(s_k{i}, b_k{i}) AS {ident(k)}" for i, k in enumerate(key)],
+        "coalesce(_in_s, false) AS in_staging",
+        "coalesce(_in_b, false) AS in_history",
+        f"{changed} AS _changed",
+        "_flag",
+        *[f"s_c{j}" for j in range(len(business))],
+        *[f"b_c{j}" for j in range(len(business))],
+        *[ident("x_" + c) for c in carry],
     )
 
 
@@ -253,32 +250,31 @@ def increment_rows(history: DataFrame, staging: DataFrame, spec: TableSpec, tomb
     ins, inh, changed = F.col("in_staging"), F.col("in_history"), F.col("_changed")
     revived = (F.col("_flag") == 1) if flag else F.lit(False)
     take = ins & (~inh | revived | changed)
-    hist_types = {f.name: f.dataType for f in history.schema.fields}
 
-    def staged_row(frame):
+    def staged_row() -> list[str]:
         out = []
         for f in history.schema.fields:
-            name = f.name
+            name, t = f.name, f.dataType.simpleString()
             if name in key:
-                out.append(col(name).cast(f.dataType).alias(name))
+                value = ident(name)
             elif name in business:
-                out.append(F.col(f"s_c{business.index(name)}").cast(f.dataType).alias(name))
+                value = f"s_c{business.index(name)}"
             elif flag and name == flag:
-                out.append(F.lit(0).cast(f.dataType).alias(name))
+                value = "0"
             elif name in carry:
-                out.append(F.col(f"x_{name}").cast(f.dataType).alias(name))
+                value = ident("x_" + name)
             else:
-                out.append(F.lit(None).cast(f.dataType).alias(name))
-        return frame.select(*out)
+                value = "NULL"
+            out.append(f"CAST({value} AS {t}) AS {ident(name)}")
+        return out
 
-    appended = staged_row(p.where(take))
+    appended = p.where(take).selectExpr(*staged_row())
     # Rows with a NULL load time that the history already holds verbatim were loaded by an
     # earlier run; they can never become the latest version, so compare them directly.
-    null_ts_hist = history.where(col(ts).isNull() & ((col(flag) == 0) if flag else F.lit(True)))
-    appended = appended.join(
-        null_ts_hist.select(*appended.columns), [appended[c].eqNullSafe(null_ts_hist[c]) for c in appended.columns],
-        "left_anti",
-    ) if ts in history.columns else appended
+    if ts in history.columns:
+        null_ts_hist = history.where(col(ts).isNull() & ((col(flag) == 0) if flag else F.lit(True)))
+        same = F.expr(" AND ".join(f"a.{ident(c)} <=> h.{ident(c)}" for c in appended.columns))
+        appended = appended.alias("a").join(null_ts_hist.select(*appended.columns).alias("h"), same, "left_anti")
     if not (tombstones and flag):
         return appended
     bounds = bounds or batch_bounds(staging, ts)
@@ -287,20 +283,21 @@ def increment_rows(history: DataFrame, staging: DataFrame, spec: TableSpec, tomb
     gone = p.where(~ins & inh & (F.col("_flag") == 0))
     stones = []
     for f in history.schema.fields:
-        name = f.name
+        name, t = f.name, f.dataType.simpleString()
         if name in key:
-            stones.append(col(name).cast(f.dataType).alias(name))
+            value = ident(name)
         elif name in business:
-            stones.append(F.col(f"b_c{business.index(name)}").cast(f.dataType).alias(name))
+            value = f"b_c{business.index(name)}"
         elif name == flag:
-            stones.append(F.lit(1).cast(f.dataType).alias(name))
+            value = "1"
         elif name == ts:
-            stones.append(F.lit(bounds.last).cast(f.dataType).alias(name))
-        elif name == job:
-            stones.append(F.lit(bounds.job).cast(f.dataType).alias(name))
+            value = f"TIMESTAMP_NTZ'{bounds.last}'" if t == "timestamp_ntz" else f"TIMESTAMP'{bounds.last}'"
+        elif name == job and bounds.job is not None:
+            value = str(int(bounds.job))
         else:
-            stones.append(F.lit(None).cast(hist_types[name]).alias(name))
-    return appended.unionByName(gone.select(*stones))
+            value = "NULL"
+        stones.append(f"CAST({value} AS {t}) AS {ident(name)}")
+    return appended.unionByName(gone.selectExpr(*stones))
 
 
 def current_snapshot(history: DataFrame, spec: TableSpec) -> DataFrame:
