@@ -136,9 +136,12 @@ def reconcile(hist, stg, key, business, flag, tech=("tech_job_id", "tech_is_dele
     rest_s = [c for c in stg[0] if c in tech]
     rest_h = [c for c in hist[0] if c in tech] if hist else []
     s = latest(stg, key, business, rest_s)
-    first = min(r["tech_load_ts"] for r in stg if r["tech_load_ts"] is not None)
-    last = max(r["tech_load_ts"] for r in stg if r["tech_load_ts"] is not None)
-    before = [r for r in hist if r["tech_load_ts"] is not None and r["tech_load_ts"] < first]
+    times = [r["tech_load_ts"] for r in stg if r["tech_load_ts"] is not None]
+    if not times:
+        first = last = None
+    else:
+        first, last = min(times), max(times)
+    before = [r for r in hist if r["tech_load_ts"] is not None and first is not None and r["tech_load_ts"] < first]
     b = latest(before, key, business, rest_h)
     ins = upd = dele = 0
     for k, sr in s.items():
@@ -157,8 +160,9 @@ def reconcile(hist, stg, key, business, flag, tech=("tech_job_id", "tech_is_dele
             in_s = all(v is not None for v in k) and k in s
             if not in_s and br[flag] == 0:
                 dele += 1
-    actual = sum(1 for r in hist if r["tech_load_ts"] is not None and r["tech_load_ts"] >= last)
-    gap = sum(1 for r in hist if r["tech_load_ts"] is not None and first <= r["tech_load_ts"] < last)
+    known = [r["tech_load_ts"] for r in hist if r["tech_load_ts"] is not None and last is not None]
+    actual = sum(1 for t in known if t >= last)
+    gap = sum(1 for t in known if first <= t < last)
     expected = ins + upd + (dele if flag else 0)
     return ins, upd, (dele if flag else None), expected, actual, gap, expected == actual
 
