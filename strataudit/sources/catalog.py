@@ -134,43 +134,56 @@ def column_catalog(columns: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def _entries(relation: DataFrame, tables: list[tuple[str, str]], columns: list[str]) -> list:
+    """Catalog rows of the named tables, one per (schema, table, column) name."""
+    cond = None
+    for schema, table in tables:
+        term = (F.col("table_schema") == schema) & (F.col("table_name") == table)
+        cond = term if cond is None else cond | term
+    seen, out = set(), []
+    for r in relation.where(cond).select("table_schema", "table_name", "column_name", *columns).collect():
+        ident_ = (r.table_schema, r.table_name, r.column_name)
+        if ident_ not in seen:
+            seen.add(ident_)
+            out.append(r)
+    return out
+
+
+def _key_of(rows, schema: str, table: str) -> tuple[str, ...] | None:
+    mine = [r for r in rows if r.table_schema == schema and r.table_name == table]
+    if not mine:
+        return None
+    return tuple(r.column_name for r in sorted(mine, key=lambda r: r.ordinal_position))
+
+
+def _text_declared(data_type: str) -> bool:
+    t = (data_type or "").lower()
+    return t.startswith(("char", "varchar", "long varchar"))
+
+
+def _lengths_of(rows, schema: str, table: str) -> dict:
+    return {
+        r.column_name: int(r.character_maximum_length)
+        for r in rows
+        if r.table_schema == schema and r.table_name == table
+        and r.character_maximum_length is not None and _text_declared(r.data_type)
+    }
+
+
 def table_key(keys: DataFrame, schema: str, table: str) -> tuple[str, ...] | None:
     """Key columns of one table in key order, or None when it declares none."""
-    rows = (
-        _unique_keys(keys)
-        .where((F.col("table_schema") == schema) & (F.col("table_name") == table))
-        .select("column_name", "ordinal_position")
-        .collect()
-    )
-    if not rows:
-        return None
-    return tuple(r.column_name for r in sorted(rows, key=lambda r: r.ordinal_position))
+    return _key_of(_entries(keys, [(schema, table)], ["ordinal_position"]), schema, table)
 
 
 def declared_lengths(columns: DataFrame, schema: str, table: str) -> dict:
     """Declared byte lengths of the character columns of one table."""
-    rows = (
-        _unique_columns(columns)
-        .where(
-            (F.col("table_schema") == schema)
-            & (F.col("table_name") == table)
-            & F.col("character_maximum_length").isNotNull()
-            & is_text_declared(F.col("data_type"))
-        )
-        .select("column_name", "character_maximum_length")
-        .collect()
-    )
-    return {r.column_name: int(r.character_maximum_length) for r in rows}
+    rows = _entries(columns, [(schema, table)], ["data_type", "character_maximum_length"])
+    return _lengths_of(rows, schema, table)
 
 
 def catalog_columns(columns: DataFrame, schema: str, table: str) -> list:
     """(column_name, data_type) of one table in ordinal order."""
-    rows = (
-        _unique_columns(columns)
-        .where((F.col("table_schema") == schema) & (F.col("table_name") == table))
-        .select("column_name", "data_type", "ordinal_position")
-        .collect()
-    )
+    rows = _entries(columns, [(schema, table)], ["data_type", "ordinal_position"])
     return [(r.column_name, r.data_type) for r in sorted(rows, key=lambda r: r.ordinal_position)]
 
 
@@ -182,15 +195,17 @@ def table_spec(
     staging_schema: str | None = None,
     staging_table: str | None = None,
 ) -> TableSpec:
-    """Build the TableSpec of a history/staging pair from the catalog."""
+    """Build the TableSpec of a history/staging pair from the catalog (two small reads)."""
     staging_schema = staging_schema or (STAGING_PREFIX + schema[len(HISTORY_PREFIX):])
     staging_table = staging_table or table
+    key_rows = _entries(keys, [(schema, table), (staging_schema, staging_table)], ["ordinal_position"])
+    col_rows = _entries(columns, [(schema, table)], ["data_type", "character_maximum_length"])
     return TableSpec(
         schema=schema,
         table=table,
-        key=table_key(keys, schema, table),
-        staging_key=table_key(keys, staging_schema, staging_table),
-        lengths=declared_lengths(columns, schema, table),
+        key=_key_of(key_rows, schema, table),
+        staging_key=_key_of(key_rows, staging_schema, staging_table),
+        lengths=_lengths_of(col_rows, schema, table),
         staging_schema=staging_schema,
         staging_table=staging_table,
     )
