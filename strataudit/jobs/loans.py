@@ -274,6 +274,17 @@ def detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail
 
 
+def staging_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail report of the contract staging table: every column check against the
+    lengths the staging catalog declares, so delivery problems show before the load."""
+    staging = read(spark, data_dir, "stg_contract")
+    key = spec(spark, data_dir, CONTRACT).staging_key
+    stg_spec = TableSpec(STAGING_SCHEMA, CONTRACT, key=key, staging_key=key,
+                         lengths=staging_lengths(spark, data_dir, CONTRACT), deleted_flag=None)
+    _, detail, _ = auditplan.table_reports(auditplan.LayerPair(stg_spec, staging, staging), (2, 3, 4, 7, 8))
+    return detail
+
+
 def general_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """General report row of the contract pair with all fourteen checks."""
     general, _, _ = auditplan.table_reports(pair(spark, data_dir, CONTRACT), auditplan.ALL_CHECKS)
@@ -341,6 +352,15 @@ def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_table(frames)
 
 
+def staging_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load times of both staging batches beside the history rows loaded at each."""
+    frames = []
+    for t in (CONTRACT, BALANCE):
+        p = pair(spark, data_dir, t)
+        frames.append((LOAN_TABLES[t][1], verops.batch_load_times(p.history, p.staging, p.spec)))
+    return _per_table(frames)
+
+
 def snapshot_before(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pair(spark, data_dir, CONTRACT)
     return verops.snapshot_before(p.history, p.staging, p.spec)

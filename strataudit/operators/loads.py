@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strataudit.functions.text import all_present, col
 from strataudit.operators.versions import batch_bounds, increment_rows
-from strataudit.session import shared_dir
+from strataudit.session import shared_dir, write_once
 from strataudit.spec import TableSpec
 
 
@@ -59,8 +59,8 @@ def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: T
     Each micro-batch is an increment (no tombstones): only history rows of the keys the
     batch carries are read (a semi-join on the batch's distinct keys), their latest
     versions are compared with the batch's latest rows, and new, revived or changed
-    versions are appended. A per-batch log records staging rows and rows appended,
-    overwritten by batch id so a replayed batch leaves one entry.
+    versions are appended. A per-batch log records staging rows and rows appended, written
+    once per batch id so a replayed batch leaves one entry.
     """
     spark = staging_stream.sparkSession
     shared_dir(spark)
@@ -80,7 +80,7 @@ def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: T
             [(int(batch_id), int(batch.count()), int(appended))],
             "batch_id bigint, staging_rows bigint, appended_rows bigint",
         )
-        log.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        write_once(log, f"{log_path}/batch={batch_id}")
 
     writer = staging_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer

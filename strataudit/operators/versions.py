@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strataudit.functions.compare import any_differs_sql, orderable
-from strataudit.functions.sql import ident
+from strataudit.functions.sql import ident, text
 from strataudit.functions.text import all_present, col
 from strataudit.spec import TableSpec
 
@@ -300,6 +300,40 @@ def increment_rows(history: DataFrame, staging: DataFrame, spec: TableSpec, tomb
     return appended.unionByName(gone.selectExpr(*stones))
 
 
+def batch_load_times(history: DataFrame, staging: DataFrame, spec: TableSpec,
+                     bounds: BatchBounds | None = None) -> DataFrame:
+    """Each load time of a staging batch beside what the history holds at that time.
+
+    One row per distinct staging load time (NULL as its own row): staging_rows,
+    staging_keys (distinct non-NULL keys), history_rows (history rows loaded at exactly
+    that time) and is_last (the batch's greatest load time, the only one the
+    reconciliation counts as loaded). Rows of earlier times are the batch's gap rows.
+    History rows are read from the batch's least load time on, a literal filter the scan
+    can use to skip older row groups.
+    """
+    bounds = bounds or batch_bounds(staging, spec.load_ts)
+    key = list(spec.match_key)
+    ts = ident(spec.load_ts)
+    present = " AND ".join(f"{ident(k)} IS NOT NULL" for k in key)
+    fields = ", ".join(f"{text(k)}, {ident(k)}" for k in key)
+    keys_expr = f"count(DISTINCT CASE WHEN {present} THEN named_struct({fields}) END)"
+    per_time = staging.groupBy(col(spec.load_ts)).agg(
+        F.count(F.lit(1)).alias("staging_rows"), F.expr(keys_expr).alias("staging_keys"))
+    if bounds.first is None:
+        loaded = history.limit(0).groupBy(col(spec.load_ts)).agg(F.count(F.lit(1)).alias("history_rows"))
+    else:
+        loaded = (history.where(col(spec.load_ts) >= _ts_lit(bounds.first, history, spec.load_ts))
+                  .groupBy(col(spec.load_ts)).agg(F.count(F.lit(1)).alias("history_rows")))
+    loaded = loaded.selectExpr(f"{ts} AS _t", "history_rows")
+    joined = per_time.join(loaded, F.expr(f"{ts} <=> _t"), "left")
+    last = "NULL" if bounds.last is None else f"CAST('{bounds.last}' AS {history.schema[spec.load_ts].dataType.simpleString()})"
+    return joined.selectExpr(
+        ts, "staging_rows", "CAST(staging_keys AS BIGINT) AS staging_keys",
+        "CAST(coalesce(history_rows, 0) AS BIGINT) AS history_rows",
+        f"coalesce({ts} = {last}, false) AS is_last",
+    )
+
+
 def current_snapshot(history: DataFrame, spec: TableSpec) -> DataFrame:
     """Latest version of every key that is not deleted (flag 0)."""
     latest = latest_per_key(history, list(spec.match_key), spec.load_ts, spec.technical)

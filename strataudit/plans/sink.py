@@ -1,9 +1,10 @@
 """Report folders: reports accumulate under environment and run id partitions.
 
-A run's rows are written with dynamic partition overwrite, so earlier runs stay and
-rewriting a run id leaves exactly one copy of its rows. The per-table audit writes one
-partition per (env, run_id, schema_name, table_name), which lets a restarted run skip the
-tables it already finished and rewrite a table it had only half written.
+Reports are only ever appended: each write of a run lands in its own ``write_id``
+partition under ``env`` and ``run_id``, and readers take the newest write of a run, so
+earlier runs stay and a run written twice reads back once. The per-table audit writes
+partitions per (env, run_id, schema_name, table_name), which lets a restarted run skip
+the tables it already finished.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from strataudit.session import write_id
 from strataudit.plans.audit import (
     DEFAULT_CHECKS,
     LayerPair,
@@ -26,30 +28,40 @@ RUN_PARTITIONS = ("env", "run_id")
 TABLE_PARTITIONS = ("env", "run_id", "schema_name", "table_name")
 
 
+def _format_options(format: str) -> dict:
+    return {"header": "true"} if format == "csv" else {}
+
+
 def write_report(df: DataFrame, folder: str, env: str, run_id: str, format: str = "parquet") -> None:
-    """Write a report for one run, replacing only that run's rows."""
+    """Append a report for one run as a new write of that run.
+
+    Earlier runs are never touched. Writing a run id again adds a newer write, and readers
+    see only the newest write of each run, so a run written twice holds its rows once.
+    """
     (
-        df.withColumn("env", F.lit(env)).withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*RUN_PARTITIONS).format(format).options(**_format_options(format))
-        .save(folder)
+        df.withColumn("env", F.lit(env)).withColumn("run_id", F.lit(run_id)).withColumn("write_id", F.lit(write_id()))
+        .write.mode("append").partitionBy(*RUN_PARTITIONS, "write_id").format(format)
+        .options(**_format_options(format)).save(folder)
     )
 
 
-def _format_options(format: str) -> dict:
-    return {"header": "true"} if format == "csv" else {}
+def _latest_write(df: DataFrame, group) -> DataFrame:
+    """Rows of the newest write within each group of partition values."""
+    newest = df.groupBy(*group).agg(F.max("write_id").alias("_newest"))
+    joined = df.join(newest, list(group))
+    return joined.where(F.col("write_id") == F.col("_newest")).drop("_newest")
 
 
 def read_report(spark: SparkSession, folder: str, env: str, run_id: str, schema: str | T.StructType,
-                format: str = "parquet", partitions=RUN_PARTITIONS) -> DataFrame:
-    """Rows of one run, with the report columns in their written types followed by the
-    partition columns. ``schema`` lists the report's own columns."""
+                format: str = "parquet") -> DataFrame:
+    """Rows of one run (its newest write), with the report columns in their written types
+    followed by env and run_id. ``schema`` lists the report's own columns."""
     st = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    own = [f for f in st.fields if f.name not in partitions]
-    full = T.StructType(own + [T.StructField(p, T.StringType()) for p in partitions])
-    reader = spark.read.schema(full).format(format).options(**_format_options(format))
+    own = [f for f in st.fields if f.name not in RUN_PARTITIONS]
+    parts = [T.StructField(p, T.StringType()) for p in (*RUN_PARTITIONS, "write_id")]
+    reader = spark.read.schema(T.StructType(own + parts)).format(format).options(**_format_options(format))
     df = reader.load(folder).where((F.col("env") == env) & (F.col("run_id") == run_id))
-    return df.select(*[f.name for f in own], *partitions)
+    return _latest_write(df, RUN_PARTITIONS).select(*[f.name for f in own], *RUN_PARTITIONS)
 
 
 def written_tables(spark: SparkSession, folder: str, env: str, run_id: str) -> set:
@@ -68,9 +80,8 @@ def written_tables(spark: SparkSession, folder: str, env: str, run_id: str) -> s
 
 def _write_table_part(df: DataFrame, folder: str, env: str, run_id: str) -> None:
     (
-        df.withColumn("env", F.lit(env)).withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*TABLE_PARTITIONS).parquet(folder)
+        df.withColumn("env", F.lit(env)).withColumn("run_id", F.lit(run_id)).withColumn("write_id", F.lit(write_id()))
+        .write.mode("append").partitionBy(*TABLE_PARTITIONS, "write_id").parquet(folder)
     )
 
 
@@ -81,7 +92,8 @@ def run_audit(spark: SparkSession, pairs: list, folder: str, env: str, run_id: s
 
     Each table's Detail rows are written before its General row, and the General row
     marks the table as done: a restarted run with the same run id skips finished tables
-    and rewrites the Detail partition of a table it had not finished.
+    and writes the Detail rows of an unfinished table again as a newer write, which
+    readers prefer over the older one. Nothing already written is deleted.
     """
     chosen = tuple(sorted(set(checks)))
     gpath, dpath, epath = f"{folder}/general", f"{folder}/detail", f"{folder}/empty_tables"
@@ -105,16 +117,17 @@ def run_audit(spark: SparkSession, pairs: list, folder: str, env: str, run_id: s
 
 
 def read_table_report(spark: SparkSession, folder: str, env: str, run_id: str, schema: str) -> DataFrame:
-    """Rows of one run from a per-table report folder, in the report's column order."""
+    """Rows of one run from a per-table report folder (each table's newest write), in the
+    report's column order."""
     st = T._parse_datatype_string(schema)
     own = [f for f in st.fields if f.name not in TABLE_PARTITIONS]
-    full = T.StructType(own + [T.StructField(p, T.StringType()) for p in TABLE_PARTITIONS])
+    parts = [T.StructField(p, T.StringType()) for p in (*TABLE_PARTITIONS, "write_id")]
     try:
-        df = spark.read.schema(full).parquet(folder)
+        df = spark.read.schema(T.StructType(own + parts)).parquet(folder)
     except AnalysisException:
         return spark.createDataFrame([], st)
     df = df.where((F.col("env") == env) & (F.col("run_id") == run_id))
-    return df.select(*st.names)
+    return _latest_write(df, TABLE_PARTITIONS).select(*st.names)
 
 
 __all__ = [

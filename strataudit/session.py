@@ -1,16 +1,20 @@
-"""Where jobs keep checkpoints and intermediate tables.
+"""Where jobs keep checkpoints and intermediate tables, and how they write without deleting.
 
 On a cluster the shared folder is ``spark.checkpoint.dir``; jobs read it from the session
 and never fall back to a machine-local folder there. Only a local-mode session without
 the setting gets a private temporary folder, as tests and single-machine runs need.
+
+Sinks never delete what is already there: every write goes to a folder of its own, and a
+write that is replayed after a failure is skipped when its folder was already committed.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,3 +34,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared folder (not created yet)."""
     return f"{shared_dir(spark).rstrip('/')}/strataudit/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_id() -> str:
+    """A unique id that sorts by time, naming one write among several of the same data."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its commit marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(marker)
+
+
+def write_once(df: DataFrame, path: str, format: str = "parquet") -> None:
+    """Write ``df`` to its own folder unless an earlier attempt already committed it.
+
+    A replayed micro-batch or restarted job calls this again with the same folder; the
+    committed folder is kept as it is, and an uncommitted attempt's leftovers are hidden
+    from readers, so nothing needs deleting.
+    """
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").format(format).save(path)

@@ -4,7 +4,7 @@ Both monitors use only Spark's built-in streaming operators and keep their progr
 state in the query's checkpoint: the file source
 logs which files each micro-batch read, and the state store holds the running
 aggregates, so a restart resumes after the last committed batch and counts no row twice.
-Their sinks are idempotent per batch id, which makes the replay of an uncommitted batch
+Their sinks write each batch once under its batch id, which makes the replay of a batch
 after a failure harmless.
 """
 
@@ -16,12 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strataudit.functions.text import col, load_date
-
-
-def _overwrite_into(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+from strataudit.session import write_once
 
 
 def start_freshness_monitor(stream: DataFrame, sink: str, checkpoint: str, table_name: str,
@@ -29,21 +24,26 @@ def start_freshness_monitor(stream: DataFrame, sink: str, checkpoint: str, table
     """Running latest load date (NULL times as 1999-01-01) and row count of a stream.
 
     A global streaming aggregation in complete mode: the state store keeps one max and
-    one count, and every batch replaces the one-row sink table.
+    one count, and every batch writes the current one-row result under its batch id; the
+    newest batch holds the current value.
     """
     agg = stream.agg(
         F.max(load_date(col(load_ts))).alias("max_load_date"),
         F.count(F.lit(1)).alias("row_count"),
     ).select(F.lit(table_name).alias("table_name"), "max_load_date", "row_count")
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-        _overwrite_into(sink)
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{sink}/batch_id={batch_id}")
+
+    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_freshness(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema("table_name string, max_load_date date, row_count bigint").parquet(sink)
+    """The current value: the result of the newest committed batch."""
+    batches = spark.read.schema("table_name string, max_load_date date, row_count bigint, batch_id bigint").parquet(sink)
+    newest = batches.agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(newest, "batch_id").select("table_name", "max_load_date", "row_count")
 
 
 def start_duplicate_key_monitor(stream: DataFrame, key, sink: str, checkpoint: str,
@@ -53,15 +53,15 @@ def start_duplicate_key_monitor(stream: DataFrame, key, sink: str, checkpoint: s
     Spark's streaming aggregation keeps one row count per key value in the state store
     (NULL parts group together) and, in update mode, emits the new count of every key a
     batch touched. Only keys that now hold two or more rows are logged, under the batch
-    id (a replayed batch overwrites its own entry). Because counts only grow, the log
-    answers both questions: every logged key is duplicated, and its largest logged count
-    minus one is its surplus. The log holds duplicated keys only, so reading the totals
+    id (a replayed batch finds its entry committed and leaves it). Because counts only
+    grow, the log answers both questions: every logged key is duplicated, and its largest
+    logged count minus one is its surplus. The log holds duplicated keys only, so reading the totals
     stays cheap however many distinct keys the stream has seen.
     """
     counts = stream.groupBy(*[col(k) for k in key]).agg(F.count(F.lit(1)).alias("rows"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("rows") >= 2).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_once(batch.where(F.col("rows") >= 2), f"{sink}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -194,3 +194,20 @@ def test_load_batch_summary_and_deleted_keys(spark, data):
             if all(r["tech_is_deleted"] == 1 for r in g if r["tech_load_ts"] == last):
                 dels[k] = (last, len(g))
     assert {r.contract_id: (r.deleted_at, r.versions) for r in loans.deleted_keys(spark, d).collect()} == dels
+
+
+def test_staging_load_times(spark, data):
+    d, t = data
+    got = {(r.table_name, r.tech_load_ts): (r.staging_rows, r.staging_keys, r.history_rows, r.is_last)
+           for r in loans.staging_load_times(spark, d).collect()}
+    for hist, stg, bk in [("ods_contract", "stg_contract", "contract_id"),
+                          ("ods_account_balance", "stg_account_balance", "account_id")]:
+        srows, hrows = t[stg][0], t[hist][0]
+        times = {r["tech_load_ts"] for r in srows}
+        known = [x for x in times if x is not None]
+        last = max(known) if known else None
+        for ts in times:
+            group = [r for r in srows if r["tech_load_ts"] == ts]
+            want = (len(group), len({r[bk] for r in group if r[bk] is not None}),
+                    sum(1 for r in hrows if ts is not None and r["tech_load_ts"] == ts), ts is not None and ts == last)
+            assert got[(stg, ts)] == want, (stg, ts)
