@@ -10,7 +10,6 @@ from the history it reads; the rows returned are exactly the rows written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strataudit.functions.text import all_present, col
 from strataudit.operators.versions import batch_bounds, increment_rows

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strataudit.functions.compare import any_differs_sql, orderable
 from strataudit.functions.sql import ident, text

@@ -9,6 +9,8 @@ the tables it already finished.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,17 +34,31 @@ def _format_options(format: str) -> dict:
     return {"header": "true"} if format == "csv" else {}
 
 
+# Characters Spark escapes in partition folder names, as %XX.
+_ESCAPED = set('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(1, 32)}
+
+
+def _partition_path(root: str, parts) -> str:
+    """The Hive-style folder of one partition, values escaped as Spark escapes them."""
+    def esc(v: str) -> str:
+        return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in v)
+    return root.rstrip("/") + "/" + "/".join(f"{name}={esc(value)}" for name, value in parts)
+
+
+def _write_partition(df: DataFrame, root: str, parts, format: str = "parquet") -> None:
+    """Write ``df`` into a partition folder of its own. Each write has a fresh write_id, so
+    no two jobs ever commit into the same folder and nothing existing is replaced."""
+    path = _partition_path(root, [*parts, ("write_id", write_id())])
+    df.write.mode("errorifexists").format(format).options(**_format_options(format)).save(path)
+
+
 def write_report(df: DataFrame, folder: str, env: str, run_id: str, format: str = "parquet") -> None:
     """Append a report for one run as a new write of that run.
 
     Earlier runs are never touched. Writing a run id again adds a newer write, and readers
     see only the newest write of each run, so a run written twice holds its rows once.
     """
-    (
-        df.withColumn("env", F.lit(env)).withColumn("run_id", F.lit(run_id)).withColumn("write_id", F.lit(write_id()))
-        .write.mode("append").partitionBy(*RUN_PARTITIONS, "write_id").format(format)
-        .options(**_format_options(format)).save(folder)
-    )
+    _write_partition(df, folder, [("env", env), ("run_id", run_id)], format)
 
 
 def _latest_write(df: DataFrame, group) -> DataFrame:
@@ -66,53 +82,58 @@ def read_report(spark: SparkSession, folder: str, env: str, run_id: str, schema:
 
 def written_tables(spark: SparkSession, folder: str, env: str, run_id: str) -> set:
     """(schema, table) pairs a run already wrote to a per-table report folder."""
+    parts = T.StructType([T.StructField(p, T.StringType()) for p in (*TABLE_PARTITIONS, "write_id")])
     try:
-        df = spark.read.parquet(folder)
+        df = spark.read.schema(parts).parquet(folder)
     except AnalysisException:
         return set()
     rows = (
         df.where((F.col("env") == env) & (F.col("run_id") == run_id))
-        .select(F.col("schema_name").cast("string"), F.col("table_name").cast("string"))
-        .distinct().collect()
+        .select("schema_name", "table_name").distinct().collect()
     )
     return {(r[0], r[1]) for r in rows}
 
 
-def _write_table_part(df: DataFrame, folder: str, env: str, run_id: str) -> None:
-    (
-        df.withColumn("env", F.lit(env)).withColumn("run_id", F.lit(run_id)).withColumn("write_id", F.lit(write_id()))
-        .write.mode("append").partitionBy(*TABLE_PARTITIONS, "write_id").parquet(folder)
-    )
+def _write_table_part(df: DataFrame, folder: str, env: str, run_id: str, schema: str, table: str) -> None:
+    own = df.drop("schema_name", "table_name")
+    _write_partition(own, folder, [("env", env), ("run_id", run_id), ("schema_name", schema), ("table_name", table)])
 
 
 def run_audit(spark: SparkSession, pairs: list, folder: str, env: str, run_id: str,
-              checks=DEFAULT_CHECKS, buckets: int = 4) -> DataFrame:
+              checks=DEFAULT_CHECKS, buckets: int = 4, parallel: int = 4) -> DataFrame:
     """Audit pairs table by table into ``folder`` (general/, detail/, empty_tables/) and
     return the General report rows of the run.
 
-    Each table's Detail rows are written before its General row, and the General row
-    marks the table as done: a restarted run with the same run id skips finished tables
-    and writes the Detail rows of an unfinished table again as a newer write, which
-    readers prefer over the older one. Nothing already written is deleted.
+    Up to ``parallel`` tables are audited at once: each is its own set of Spark jobs,
+    submitted from its own driver thread, so many small tables keep the cluster busy and
+    no plan ever unions hundreds of tables. Each table's Detail rows are written before
+    its General row, and the General row marks the table as done: a restarted run with
+    the same run id skips finished tables and writes the Detail rows of an unfinished
+    table again as a newer write, which readers prefer over the older one. Nothing
+    already written is deleted.
     """
     chosen = tuple(sorted(set(checks)))
     gpath, dpath, epath = f"{folder}/general", f"{folder}/detail", f"{folder}/empty_tables"
     done = written_tables(spark, gpath, env, run_id) | written_tables(spark, epath, env, run_id)
-    for pair in pairs:
+    todo = [p for p in pairs if (p.spec.schema, p.spec.table) not in done]
+
+    def audit_one(pair: LayerPair) -> None:
         spec = pair.spec
-        if (spec.schema, spec.table) in done:
-            continue
         if probe_empty(pair.history):
             empty = spark.createDataFrame([(spec.schema, spec.table)], "schema_name string, table_name string")
-            _write_table_part(empty.withColumn("is_empty", F.lit(True)), epath, env, run_id)
-            continue
+            _write_table_part(empty.withColumn("is_empty", F.lit(True)), epath, env, run_id, spec.schema, spec.table)
+            return
         general, detail, cached = table_reports(pair, chosen, buckets)
         try:
-            _write_table_part(detail, dpath, env, run_id)
-            _write_table_part(general, gpath, env, run_id)
+            _write_table_part(detail, dpath, env, run_id, spec.schema, spec.table)
+            _write_table_part(general, gpath, env, run_id, spec.schema, spec.table)
         finally:
             for c in cached:
                 c.unpersist()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(audit_one, p) for p in todo]:
+            future.result()
     return read_table_report(spark, gpath, env, run_id, general_schema(chosen))
 
 
