@@ -3,8 +3,8 @@
 The increment is computed against the history it is appended to, so a load is
 idempotent by construction: after a successful append, or after a stop that left part
 of it committed, recomputing the increment yields only what is still missing. The
-increment is checkpointed to the shared folder before the append, which cuts its lineage
-from the history it reads; the rows returned are exactly the rows written.
+increment is written to a table in the shared folder before the append, which cuts its
+lineage from the history it reads; the rows returned are exactly the rows written.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strataudit.functions.text import all_present, col
 from strataudit.operators.versions import batch_bounds, increment_rows
-from strataudit.session import shared_dir, write_once
+from strataudit.session import materialize, shared_dir, write_once
 from strataudit.spec import TableSpec
 
 
@@ -30,7 +30,7 @@ def append_increment(spark: SparkSession, history_path: str, staging: DataFrame,
     bounds = batch_bounds(staging, spec.load_ts)
     if bounds.rows == 0:
         return history.limit(0)
-    inc = increment_rows(history, staging, spec, tombstones=tombstones, bounds=bounds).checkpoint(eager=True)
+    inc = materialize(increment_rows(history, staging, spec, tombstones=tombstones, bounds=bounds), "increment")
     inc.write.mode("append").format(format).save(history_path)
     return inc
 
@@ -39,13 +39,13 @@ def load_and_reconcile(history: DataFrame, staging: DataFrame, spec: TableSpec)
     """Load a snapshot batch with tombstones into ``history`` and reconcile the result.
 
     Shows whether a load made by the rules passes the reconciliation: the appended rows
-    are checkpointed, unioned with the history, and the union is reconciled with the
+    are materialized, unioned with the history, and the union is reconciled with the
     batch. Returns inserts, updates, deletes, expected, actual, gap_rows, increment_ok.
     """
     from strataudit.operators.versions import reconcile
 
     shared_dir(history.sparkSession)
-    inc = increment_rows(history, staging, spec, tombstones=True).checkpoint(eager=True)
+    inc = materialize(increment_rows(history, staging, spec, tombstones=True), "increment")
     loaded = history.unionByName(inc)
     return reconcile(loaded, staging, spec).drop("status")
 
@@ -71,7 +71,7 @@ def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: T
             all_present([col(k) for k in key])
         ).distinct()
         relevant = history.join(keys, key, "left_semi")
-        inc = increment_rows(relevant, batch, spec).checkpoint(eager=True)
+        inc = materialize(increment_rows(relevant, batch, spec), "increment")
         appended = inc.count()
         if appended:
             inc.write.mode("append").format(format).save(history_path)

@@ -58,3 +58,15 @@ def write_once(df: DataFrame, path: str, format: str = "parquet") -> None:
     """
     if not committed(df.sparkSession, path):
         df.write.mode("append").format(format).save(path)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table in the shared folder and read it back.
+
+    This cuts the lineage (the result no longer depends on the tables it was derived
+    from, even if they change or an executor is lost) at the cost of one write, where
+    ``checkpoint()`` on an uncached frame would compute it twice.
+    """
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
