@@ -55,15 +55,31 @@ def char_length(name: str) -> Column:
 
 def shortest_double_sql(e: str, is_float: bool = False) -> str:
     """SQL for the shortest decimal text that reads back as the same number, with at least
-    one fractional digit: the fewest decimals d (1..17) for which rounding keeps the value,
-    printed with exactly d decimals, so 1e7 reads ``10000000.0`` and 0.002 reads ``0.002``.
-    Values needing more than 17 decimals fall back to Spark's own text."""
-    x = f"CAST({e} AS DOUBLE)"
-    branches = []
-    for d in range(1, 18):
-        same = f"CAST(round({x}, {d}) AS FLOAT) = {e}" if is_float else f"round({x}, {d}) = {x}"
-        branches.append(f"WHEN {same} THEN format_string('%.{d}f', {x})")
-    return f"CASE {' '.join(branches)} ELSE CAST({e} AS STRING) END"
+    one fractional digit, so 1e7 reads ``10000000.0`` and 0.002 reads ``0.002``.
+
+    The digits are the JVM's shortest round-trip digits (Spark's own text of the number),
+    written without an exponent and without redundant trailing zeros. Older JVMs print a
+    digit more than needed for a few values near the limits of double precision.
+    """
+    own = f"CAST({e} AS STRING)"
+    plain = _plain_from_exponent(own)
+    trimmed = f"regexp_replace({plain}, '([.][0-9]*[1-9])0+$', '$1')"
+    return f"regexp_replace({trimmed}, '[.]0+$', '.0')"
+
+
+def _plain_from_exponent(s: str) -> str:
+    """SQL rewriting Spark's ``d.dddE±n`` text of a number in plain decimal digits (other
+    text, such as NaN, passes through). The parts are parsed once and bound to ``r``."""
+    pattern = "'^(-?)([0-9])[.]([0-9]*)E(-?[0-9]+)$'"
+    parts = (f"named_struct('sign', regexp_extract({s}, {pattern}, 1), "
+             f"'d', regexp_replace(regexp_extract({s}, {pattern}, 2) || regexp_extract({s}, {pattern}, 3), '0+$', ''), "
+             f"'n', CAST(regexp_extract({s}, {pattern}, 4) AS INT))")
+    digits = "CASE WHEN r.d = '' THEN '0' ELSE r.d END"
+    small = f"'0.' || repeat('0', -r.n - 1) || {digits}"
+    large = (f"CASE WHEN length({digits}) <= r.n + 1 THEN {digits} || repeat('0', r.n + 1 - length({digits})) || '.0' "
+             f"ELSE substr({digits}, 1, r.n + 1) || '.' || substr({digits}, r.n + 2) END")
+    rewrite = f"element_at(transform(array({parts}), r -> r.sign || CASE WHEN r.n < 0 THEN {small} ELSE {large} END), 1)"
+    return f"CASE WHEN instr({s}, 'E') = 0 THEN {s} ELSE {rewrite} END"
 
 
 def shortest_double_text(name: str, is_float: bool = False) -> Column:

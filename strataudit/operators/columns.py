@@ -118,6 +118,18 @@ def _positions(df: DataFrame, names: list) -> DataFrame:
     )
 
 
+def _spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has cores.
+
+    The unpivot multiplies every row by the number of columns before anything is
+    aggregated, so a one-file table read by one task would do all of that work on one
+    core; moving its raw rows round-robin first costs far less. Tables scanned in many
+    partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+
+
 def _unpivot_sql(values: list[str]) -> str:
     pairs = ", ".join(f"named_struct('pos', {i}, 'value', {v})" for i, v in enumerate(values))
     return f"inline(array({pairs}))"
@@ -134,7 +146,7 @@ def top_values(df: DataFrame, columns=None) -> DataFrame:
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     names = [f.name for f in fields]
-    pairs = df.selectExpr(_unpivot_sql([value_text_sql(ident(f.name), f.dataType) for f in fields]))
+    pairs = _spread_narrow(df).selectExpr(_unpivot_sql([value_text_sql(ident(f.name), f.dataType) for f in fields]))
     counts = pairs.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("pos").agg(
         F.expr("min(named_struct('neg', -n, 'is_null', value IS NULL, 'value', value, 'n', n))").alias("b"),

@@ -142,3 +142,22 @@ def test_double_text_is_shortest(spark):
     df = spark.sql("SELECT * FROM VALUES (9.608D), (0.0D), (1.0E7D), (0.002D), (-2.5D), (1.0E-4D) AS t(x)")
     got = [r[0] for r in df.select(shortest_double_text("x")).collect()]
     assert got == ["9.608", "0.0", "10000000.0", "0.002", "-2.5", "0.0001"]
+
+
+def test_double_text_agrees_with_shortest_repr(spark):
+    import random
+
+    from strataudit.functions.text import shortest_double_text
+    rng = random.Random(5)
+    values = [round(rng.uniform(-1e6, 1e6), rng.randint(0, 6)) for _ in range(300)]
+    values += [rng.uniform(0, 1) for _ in range(100)] + [rng.uniform(0, 1e-4) for _ in range(50)]
+    values += [rng.uniform(1e9, 1e15) for _ in range(20)] + [0.1 + 0.2, 1e-3, 2e-3, 123456789.125, -7.5e-9]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(shortest_double_text("x")).collect()]
+
+    def plain(v):
+        # Python's repr is the shortest round-trip text; spell it without an exponent.
+        from decimal import Decimal
+        t = format(Decimal(repr(v)), "f")
+        return t if "." in t else t + ".0"
+    assert got == [plain(v) for v in values]
