@@ -175,7 +175,7 @@ def approx_top_values(df: DataFrame, columns=None, support: float = 0.005) -> Da
     fields = [f for f in df.schema.fields if is_text_type(f.dataType) and (columns is None or f.name in columns)]
     names = [f.name for f in fields]
     n = len(fields)
-    hexed = df.selectExpr(*[f"hex(CAST({ident(f.name)} AS BINARY)) AS h{i}" for i, f in enumerate(fields)])
+    hexed = _spread_narrow(df).selectExpr(*[f"hex(CAST({ident(f.name)} AS BINARY)) AS h{i}" for i, f in enumerate(fields)])
     sketch = hexed.stat.freqItems([f"h{i}" for i in range(n)], support)
     cands = sketch.selectExpr(
         "inline(array(" + ", ".join(f"named_struct('pos', {i}, 'items', h{i}_freqItems)" for i in range(n)) + "))"
