@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strataudit.functions.compare import any_differs_sql, orderable
 from strataudit.functions.sql import ident, text
@@ -75,7 +76,12 @@ def batch_bounds(staging: DataFrame, load_ts: str = "tech_load_ts", job: str = "
 
 
 def _ts_lit(value, df: DataFrame, load_ts: str):
+    """A literal of the load-time column's type. Wall-clock times (TIMESTAMP_NTZ) are
+    written as text, so neither the driver's nor the session's time zone can shift them."""
     dtype = df.schema[load_ts].dataType
+    if isinstance(dtype, T.TimestampNTZType):
+        text_value = value if isinstance(value, str) else value.isoformat(sep=" ")
+        return F.expr(f"TIMESTAMP_NTZ'{text_value}'")
     return F.lit(value).cast(dtype)
 
 
@@ -290,13 +296,14 @@ def increment_rows(history: DataFrame, staging: DataFrame, spec: TableSpec, tomb
         elif name == flag:
             value = "1"
         elif name == ts:
-            value = f"TIMESTAMP_NTZ'{bounds.last}'" if t == "timestamp_ntz" else f"TIMESTAMP'{bounds.last}'"
+            value = "NULL"
         elif name == job and bounds.job is not None:
             value = str(int(bounds.job))
         else:
             value = "NULL"
         stones.append(f"CAST({value} AS {t}) AS {ident(name)}")
-    return appended.unionByName(gone.selectExpr(*stones))
+    tombstones_df = gone.selectExpr(*stones).withColumn(ts, _ts_lit(bounds.last, history, ts))
+    return appended.unionByName(tombstones_df.select(*[col(c) for c in history.columns]))
 
 
 def batch_load_times(history: DataFrame, staging: DataFrame, spec: TableSpec,
@@ -325,11 +332,11 @@ def batch_load_times(history: DataFrame, staging: DataFrame, spec: TableSpec,
                   .groupBy(col(spec.load_ts)).agg(F.count(F.lit(1)).alias("history_rows")))
     loaded = loaded.selectExpr(f"{ts} AS _t", "history_rows")
     joined = per_time.join(loaded, F.expr(f"{ts} <=> _t"), "left")
-    last = "NULL" if bounds.last is None else f"CAST('{bounds.last}' AS {history.schema[spec.load_ts].dataType.simpleString()})"
-    return joined.selectExpr(
-        ts, "staging_rows", "CAST(staging_keys AS BIGINT) AS staging_keys",
-        "CAST(coalesce(history_rows, 0) AS BIGINT) AS history_rows",
-        f"coalesce({ts} = {last}, false) AS is_last",
+    last = F.lit(None) if bounds.last is None else _ts_lit(bounds.last, history, spec.load_ts)
+    return joined.select(
+        col(spec.load_ts), "staging_rows", F.col("staging_keys").cast("bigint").alias("staging_keys"),
+        F.coalesce("history_rows", F.lit(0)).cast("bigint").alias("history_rows"),
+        F.coalesce(col(spec.load_ts) == last, F.lit(False)).alias("is_last"),
     )
 
 
