@@ -1,4 +1,4 @@
-"""Reference SQL for the catalog jobs, in plain SQL over the relations ``meta_tables``,
+"""The catalog jobs restated in plain SQL over the relations ``meta_tables``,
 ``meta_columns`` and ``meta_keys``. The tests run it with DuckDB and compare it with the
 DataFrame jobs of ``strataudit.jobs.loans``."""
 

@@ -40,7 +40,7 @@ def _norm(rows):
         (loans.layer_schema_compare, catalog_sql.LAYER_COLUMN_DIFFERENCES),
     ],
 )
-def test_catalog_jobs_match_reference_sql(spark, data_root, folder, job, sql):
+def test_catalog_jobs_match_plain_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     got = job(spark, data_dir)
     want = _duck(data_dir).execute(sql).fetchall()
