@@ -89,11 +89,14 @@ def test_column_checks(spark, data):
             assert empty[(hist, c)] == is_empty, c
 
 
-def test_top_values(spark, data):
+@pytest.mark.parametrize("strategy", ["count", "candidates"])
+def test_top_values(spark, data, strategy):
+    from strataudit.operators import columns as colops
     d, t = data
     rows, cols, _ = t["ods_contract"]
     want = brute.top_values(rows, cols)
-    got = {r[0].decode(): tuple(r[1:]) for r in brute.spark_rows(loans.top_values(spark, d))}
+    got_df = colops.top_values(loans.read(spark, d, "ods_contract"), strategy=strategy)
+    got = {r[0].decode(): tuple(r[1:]) for r in brute.spark_rows(got_df)}
     assert got == want
 
 
