@@ -99,8 +99,7 @@ def read_layer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and return column statistics of the contract history in the catalog."""
-    name = "ods_loans_contract"
-    statistics.register_table(spark, name, f"{data_dir.rstrip('/')}/ods_contract.parquet")
+    name = statistics.register_table(spark, "ods_loans_contract", f"{data_dir.rstrip('/')}/ods_contract.parquet")
     return statistics.collect_statistics(spark, name)
 
 

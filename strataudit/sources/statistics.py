@@ -9,6 +9,8 @@ are stored beside them as table properties.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,14 +26,19 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def register_table(spark: SparkSession, name: str, path: str, format: str = "parquet") -> None:
-    """Register files as an external catalog table (metadata only; files stay where they are)."""
+def register_table(spark: SparkSession, name: str, path: str, format: str = "parquet") -> str:
+    """Register files as an external catalog table (metadata only; the files stay where
+    they are) and return the name to use. A name already taken by another table is never
+    replaced: the files get a name of their own, derived from their folder."""
     if spark.catalog.tableExists(name):
         location = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] == "Location"]
         if location and location[0][1].rstrip("/").endswith(path.rstrip("/")):
-            return
-        spark.sql(f"DROP TABLE {name}")
+            return name
+        name = f"{name}_{hashlib.md5(path.encode()).hexdigest()[:8]}"
+        if spark.catalog.tableExists(name):
+            return name
     spark.catalog.createTable(name, path=path, source=format)
+    return name
 
 
 def collect_statistics(spark: SparkSession, table: str) -> DataFrame:

@@ -214,3 +214,22 @@ def test_staging_load_times(spark, data):
             want = (len(group), len({r[bk] for r in group if r[bk] is not None}),
                     sum(1 for r in hrows if ts is not None and r["tech_load_ts"] == ts), ts is not None and ts == last)
             assert got[(stg, ts)] == want, (stg, ts)
+
+
+def test_collect_statistics(spark, data):
+    d, t = data
+    rows, cols, texts = t["ods_contract"]
+    got = {r.column_name: r for r in loans.collect_statistics(spark, d).collect()}
+    assert set(got) == set(cols)
+    for c in cols:
+        values = [r[c] for r in rows]
+        present = [v for v in values if v is not None]
+        r = got[c]
+        assert r.null_count == len(values) - len(present), c
+        exact = len(set(present))
+        assert abs(r.distinct_count - exact) <= 0.1 * exact, c
+        if c in texts and present:
+            assert r.max_length == max(len(v) for v in present), c
+            assert abs(r.avg_length - sum(len(v) for v in present) / len(present)) < 1e-9, c
+        else:
+            assert r.max_length is None and r.avg_length is None, c
