@@ -44,9 +44,11 @@ def register_table(spark: SparkSession, name: str, path: str, format: str = "par
 def collect_statistics(spark: SparkSession, table: str) -> DataFrame:
     """Refresh and return per-column statistics of a catalog table.
 
-    Returns column_name, null_count (exact), distinct_count (HyperLogLog++, a few percent
-    off at most), max_length and avg_length (bytes of non-NULL values of string columns,
-    NULL otherwise or for all-NULL columns).
+    Spark's own statistics are stored by ``ANALYZE`` for the optimizer. The returned
+    values come from one aggregate: column_name, null_count (exact), distinct_count
+    (HyperLogLog++ at 1% relative error; Spark's stored estimate allows 5%), max_length and
+    avg_length (bytes of non-NULL values of string columns, NULL otherwise or for all-NULL
+    columns). They are stored beside Spark's as table properties.
     """
     df = spark.table(table)
     fields = df.schema.fields
@@ -56,35 +58,25 @@ def collect_statistics(spark: SparkSession, table: str) -> DataFrame:
     texts = [f.name for f in fields if is_text_type(f.dataType)]
     exprs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
-        exprs.append(F.count_if(col(f.name).isNull()).alias(f"_n{i}"))
-        if f.name not in supported:
-            exprs.append(F.approx_count_distinct(col(f.name).cast("string"), 0.02).alias(f"_d{i}"))
+        c = col(f.name)
+        value = c.cast("string") if f.name not in supported else c
+        exprs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
+        exprs.append(F.approx_count_distinct(value, 0.01).alias(f"_d{i}"))
         if f.name in texts:
-            exprs += [F.max(byte_length(col(f.name))).alias(f"_m{i}"), F.avg(byte_length(col(f.name))).alias(f"_a{i}")]
-    lengths = df.agg(*exprs).first()
+            exprs += [F.max(byte_length(c)).alias(f"_m{i}"), F.avg(byte_length(c)).alias(f"_a{i}")]
+    stats = df.agg(*exprs).first()
 
-    props = {}
-    rows = []
+    props, rows = {}, []
     for i, f in enumerate(fields):
-        distinct = lengths[f"_d{i}"] if f.name not in supported else None
-        if f.name in supported:
-            info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table} {_quote(f.name)}").collect()}
-            distinct = _as_int(info.get("distinct_count"))
-        max_len = lengths[f"_m{i}"] if f.name in texts else None
-        avg_len = float(lengths[f"_a{i}"]) if f.name in texts and lengths[f"_a{i}"] is not None else None
+        max_len = stats[f"_m{i}"] if f.name in texts else None
+        avg_len = float(stats[f"_a{i}"]) if f.name in texts and stats[f"_a{i}"] is not None else None
+        props[f"audit.stats.{f.name}.distinct_count"] = str(stats[f"_d{i}"])
         if max_len is not None:
             props[f"audit.stats.{f.name}.max_byte_length"] = str(max_len)
             props[f"audit.stats.{f.name}.avg_byte_length"] = repr(avg_len)
-        rows.append((f.name, int(lengths[f"_n{i}"]), distinct, max_len, avg_len))
-    if props:
-        assignments = ", ".join(f"'{k.replace(chr(39), '')}' = '{v}'" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({assignments})")
+        rows.append((f.name, int(stats[f"_n{i}"]), int(stats[f"_d{i}"]), max_len, avg_len))
+    assignments = ", ".join(f"'{k.replace(chr(39), '')}' = '{v}'" for k, v in props.items())
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({assignments})")
     return spark.createDataFrame(
         rows, "column_name string, null_count bigint, distinct_count bigint, max_length bigint, avg_length double"
     )
-
-
-def _as_int(value):
-    if value in (None, "", "NULL"):
-        return None
-    return int(value)
