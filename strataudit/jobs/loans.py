@@ -84,10 +84,12 @@ def discover_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogued column with its position, text flag, declared length, key position and role."""
     return catalog.column_catalog(read(spark, data_dir, "meta_columns"), read(spark, data_dir, "meta_keys"))
 
 
 def layer_schema_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns missing on one side of a history/staging pair, or typed differently."""
     return catalog.compare_layer_columns(read(spark, data_dir, "meta_tables"), read(spark, data_dir, "meta_columns"))
 
 
@@ -104,6 +106,7 @@ def collect_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which history tables of the loan pairs hold no rows (they are left out of the reports)."""
     return _per_table(
         [(t, tabops.is_empty(read(spark, data_dir, f))) for f, t in HISTORY_FILES]
     ).select(F.lit(HISTORY_SCHEMA).alias("schema_name"), "table_name", "is_empty")
@@ -113,28 +116,34 @@ def empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ods_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of each history table, versions, tombstones and repeats included."""
     return _per_table([(f, tabops.row_count(read(spark, data_dir, f))) for f, _ in HISTORY_FILES])
 
 
 def stg_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of each staging table."""
     return _per_table([(f, tabops.row_count(read(spark, data_dir, f))) for f, _ in STAGING_FILES])
 
 
 def ods_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest load date of each history table (NULL load times count as 1999-01-01)."""
     return _per_table([(f, tabops.freshness(read(spark, data_dir, f))) for f, _ in HISTORY_FILES])
 
 
 def stg_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest load date of each staging table."""
     return _per_table([(f, tabops.freshness(read(spark, data_dir, f))) for f, _ in STAGING_FILES])
 
 
 def ods_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values of each history table held by more than one row."""
     return _per_table(
         [(f, tabops.duplicate_keys(read(spark, data_dir, f), spec(spark, data_dir, t).key)) for f, t in HISTORY_FILES]
     )
 
 
 def stg_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of each staging table's own key held by more than one row."""
     return _per_table(
         [(f, tabops.duplicate_keys(read(spark, data_dir, f), spec(spark, data_dir, t).staging_key))
          for f, t in STAGING_FILES]
@@ -142,6 +151,7 @@ def stg_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct business keys of each history table, NULL and deleted keys included."""
     return _per_table(
         [(f, tabops.business_key_count(read(spark, data_dir, f), spec(spark, data_dir, t).business_key))
          for f, t in HISTORY_FILES]
@@ -149,6 +159,7 @@ def business_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per MD5 bucket of the history key, to measure key skew."""
     return _per_table(
         [(f, tabops.key_distribution(read(spark, data_dir, f), spec(spark, data_dir, t).key, 4))
          for f, t in HISTORY_FILES]
@@ -156,24 +167,28 @@ def key_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segmentation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key skew summary: sorted distinct whole percentages of rows per hash bucket."""
     return _per_table(
         [(f, tabops.segmentation(read(spark, data_dir, f), spec(spark, data_dir, t).key, 4)) for f, t in HISTORY_FILES]
     )
 
 
 def hot_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten business keys holding the most rows in each history table."""
     return _per_table(
         [(f, tabops.hot_keys(read(spark, data_dir, f), LOAN_TABLES[t][2], 10)) for f, t in HISTORY_FILES]
     )
 
 
 def versions_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys of each history table have one version, two, and so on."""
     return _per_table(
         [(f, tabops.versions_per_key(read(spark, data_dir, f), [LOAN_TABLES[t][2]])) for f, t in HISTORY_FILES]
     )
 
 
 def approx_business_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheap HyperLogLog++ estimate of distinct business keys per history table."""
     return _per_table(
         [(f, tabops.approx_business_key_count(read(spark, data_dir, f), [LOAN_TABLES[t][2]]))
          for f, t in HISTORY_FILES]
@@ -181,11 +196,13 @@ def approx_business_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each duplicated history key with its copies and distinct whole rows."""
     s = spec(spark, data_dir, CONTRACT)
     return tabops.duplicate_key_rows(read(spark, data_dir, "ods_contract"), list(s.key))
 
 
 def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every layer table whose key or load time is NULL (they can never match)."""
     frames = []
     for t in (CONTRACT, BALANCE):
         for f in LOAN_TABLES[t][:2]:
@@ -194,6 +211,7 @@ def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History freshness beside its staging batch, to spot loads that fell behind."""
     rows = []
     for t in (CONTRACT, BALANCE):
         hist, stg, _ = LOAN_TABLES[t]
@@ -206,6 +224,7 @@ def stale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, tombstones, keys and jobs per load time of the contract history."""
     return tabops.load_batch_summary(read(spark, data_dir, "ods_contract"), "contract_id")
 
 
@@ -213,16 +232,19 @@ def load_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History columns that hold no value (only NULLs, or NULLs and '' for text)."""
     return _per_table([(f, colops.empty_columns(read(spark, data_dir, f))) for f, _ in HISTORY_FILES])
 
 
 def length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text columns of the histories whose longest value in bytes reaches the declared length."""
     return _per_table(
         [(f, colops.length_limits(read(spark, data_dir, f), spec(spark, data_dir, t).lengths)) for f, t in HISTORY_FILES]
     )
 
 
 def length_limits_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As length_limits, counting characters instead of bytes."""
     return _per_table(
         [(f, colops.length_limits(read(spark, data_dir, f), spec(spark, data_dir, t).lengths, unit="chars"))
          for f, t in HISTORY_FILES]
@@ -230,24 +252,29 @@ def length_limits_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text columns of the histories holding values that are not valid UTF-8."""
     return _per_table([(f, colops.invalid_utf8(read(spark, data_dir, f))) for f, _ in HISTORY_FILES])
 
 
 def length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest value in bytes of each history text column beside its declared length."""
     return _per_table(
         [(f, colops.length_stats(read(spark, data_dir, f), spec(spark, data_dir, t).lengths)) for f, t in HISTORY_FILES]
     )
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent value of every contract history column, its count and share."""
     return colops.top_values(read(spark, data_dir, "ods_contract"))
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent value of each contract text column, estimated within 1% of the rows."""
     return colops.approx_top_values(read(spark, data_dir, "ods_contract"))
 
 
 def invalid_utf8_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored text value of the layer tables that is not valid UTF-8."""
     frames = []
     for t in (CONTRACT, BALANCE):
         for f in LOAN_TABLES[t][:2]:
@@ -256,6 +283,7 @@ def invalid_utf8_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_length_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of every layer text column at or over the declared length in bytes."""
     frames = []
     for t in (CONTRACT, BALANCE):
         hist, stg, _ = LOAN_TABLES[t]
@@ -321,16 +349,19 @@ def audit_run(spark: SparkSession, data_dir: str, env: str = "PROD", run_id: str
 
 
 def increment_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the contract snapshot batch with what the history loaded (tombstones counted)."""
     p = pair(spark, data_dir, CONTRACT)
     return verops.reconcile(p.history, p.staging, p.spec)
 
 
 def increment_without_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the balance increment with what the history loaded."""
     p = pair(spark, data_dir, BALANCE)
     return verops.reconcile(p.history, p.staging, p.spec)
 
 
 def reconcile_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciliation of both loan pairs, one row each."""
     frames = []
     for t in (CONTRACT, BALANCE):
         p = pair(spark, data_dir, t)
@@ -340,6 +371,7 @@ def reconcile_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows at or after each staging batch's greatest load time."""
     frames = []
     for t in (CONTRACT, BALANCE):
         p = pair(spark, data_dir, t)
@@ -361,49 +393,59 @@ def staging_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract history as it stood when the batch began."""
     p = pair(spark, data_dir, CONTRACT)
     return verops.snapshot_before(p.history, p.staging, p.spec)
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of every contract, tombstones included."""
     return verops.latest_per_key(read(spark, data_dir, "ods_contract"), ["contract_id"])
 
 
 def stg_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract staging batch reduced to its latest row per key."""
     return verops.latest_per_key(read(spark, data_dir, "stg_contract"), ["contract_id"])
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert, update, unchanged, delete, deleted or unknown for every contract key of the batch."""
     p = pair(spark, data_dir, CONTRACT)
     return verops.classify_changes(p.history, p.staging, p.spec)
 
 
 def increment_rows_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance rows a load must append: new or changed latest staging rows."""
     p = pair(spark, data_dir, BALANCE)
     return verops.increment_rows(p.history, p.staging, p.spec)
 
 
 def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current contract registry: latest versions that are not deleted."""
     p = pair(spark, data_dir, CONTRACT)
     return verops.current_snapshot(p.history, p.spec)
 
 
 def as_of_snapshot(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Contract registry as it stood at a past moment."""
     p = pair(spark, data_dir, CONTRACT)
     return verops.as_of_snapshot(p.history, p.spec, datetime.fromisoformat(as_of))
 
 
 def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts whose latest state is a tombstone, with when and how many versions."""
     p = pair(spark, data_dir, CONTRACT)
     return verops.deleted_keys(p.history, p.spec)
 
 
 def redundant_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History versions that changed nothing against the key's previous version."""
     p = pair(spark, data_dir, CONTRACT)
     return verops.redundant_versions(p.history, p.spec)
 
 
 def increment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract, rows the batch implied but the history lacks, and stray loaded rows."""
     p = pair(spark, data_dir, CONTRACT)
     return verops.increment_diff(p.history, p.staging, p.spec)
 
