@@ -10,6 +10,7 @@ lineage from the history it reads; the rows returned are exactly the rows writte
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strataudit.functions.text import all_present, col
 from strataudit.operators.versions import batch_bounds, increment_rows
@@ -52,11 +53,12 @@ def load_and_reconcile(history: DataFrame, staging: DataFrame, spec: TableSpec)
 
 def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: TableSpec,
                            checkpoint: str, log_path: str, available_now: bool = True,
-                           format: str = "parquet"):
+                           format: str = "parquet", broadcast_keys: int = 2_000_000):
     """Load staging rows into the history continuously as they arrive.
 
     Each micro-batch is an increment (no tombstones): only history rows of the keys the
-    batch carries are read (a semi-join on the batch's distinct keys), their latest
+    batch carries are kept (a semi-join on the batch's distinct keys, broadcast when there
+    are at most ``broadcast_keys`` of them), their latest
     versions are compared with the batch's latest rows, and new, revived or changed
     versions are appended. A per-batch log records staging rows and rows appended, written
     once per batch id so a replayed batch leaves one entry.
@@ -67,11 +69,13 @@ def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: T
 
     def load(batch: DataFrame, batch_id: int) -> None:
         history = spark.read.format(format).load(history_path)
-        keys = batch.select(*[col(k) for k in key]).where(
-            all_present([col(k) for k in key])
-        ).distinct()
-        relevant = history.join(keys, key, "left_semi")
+        keys = batch.select(*[col(k) for k in key]).where(all_present([col(k) for k in key])).distinct().persist()
+        # The batch's keys are counted first: up to broadcast_keys of them are broadcast, so
+        # the history is filtered where it is read instead of being shuffled every batch.
+        small = keys.count() <= broadcast_keys
+        relevant = history.join(F.broadcast(keys) if small else keys, key, "left_semi")
         inc = materialize(increment_rows(relevant, batch, spec), "increment")
+        keys.unpersist()
         appended = inc.count()
         if appended:
             inc.write.mode("append").format(format).save(history_path)

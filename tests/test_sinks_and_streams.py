@@ -39,3 +39,27 @@ def test_freshness_monitor_restarts_without_double_counting(spark, scratch):
     monitors.start_freshness_monitor(stream, sink, ckpt, "t").awaitTermination()
     got = monitors.read_freshness(spark, sink).collect()
     assert [(r.max_load_date, r.row_count) for r in got] == [(dt.date(2024, 3, 5), 41)]
+
+
+def test_streaming_loader_appends_what_a_batch_load_would(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from strataudit.operators.loads import read_load_log, start_increment_loader
+    from strataudit.operators.versions import increment_rows
+    from strataudit.spec import TableSpec
+
+    spec = TableSpec("ODS_T", "t", key=("id", "tech_load_ts"), staging_key=("id",))
+    hist_schema = "id int, v string, tech_load_ts timestamp_ntz, tech_is_deleted int"
+    stg_schema = "id int, v string, tech_load_ts timestamp_ntz"
+    t0, t1 = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 11)
+    history = spark.createDataFrame([(1, "a", t0, 0), (2, "b", t0, 0), (3, "c", t0, 1)], hist_schema)
+    staging = spark.createDataFrame([(1, "a", t1), (2, "B", t1), (3, "c", t1), (4, "d", t1), (None, "x", t1)], stg_schema)
+    want = sorted(map(tuple, increment_rows(history, staging, spec).collect()), key=repr)
+    path, src = f"{scratch}/history", f"{scratch}/arrivals"
+    history.write.parquet(path)
+    staging.repartition(2).write.parquet(src)
+    stream = spark.readStream.schema(staging.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    start_increment_loader(stream, path, spec, f"{scratch}/ckpt", f"{scratch}/log").awaitTermination()
+    loaded = spark.read.parquet(path).where(F.col("tech_load_ts") == F.lit(t1))
+    assert sorted(map(tuple, loaded.collect()), key=repr) == want
+    assert read_load_log(spark, f"{scratch}/log").agg(F.sum("appended_rows")).first()[0] == len(want)
