@@ -7,15 +7,14 @@ partial count per input partition before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strataudit.functions.sql import ident
 from strataudit.functions.text import all_present, col, key_text_sql, load_date, md5_bucket_sql
 
 
-def _one_null_row(df: DataFrame, name: str, dtype: str) -> DataFrame:
+def null_row(df: DataFrame, name: str, dtype: str) -> DataFrame:
     """A one-row DataFrame holding a typed NULL, for checks that do not apply."""
     return df.sparkSession.range(1).select(F.lit(None).cast(dtype).alias(name))
 
@@ -47,14 +46,14 @@ def duplicate_keys(df: DataFrame, key) -> DataFrame:
     "not checked" stays distinct from "clean".
     """
     if not key:
-        return _one_null_row(df, "duplicate_keys", "bigint")
+        return null_row(df, "duplicate_keys", "bigint")
     return key_counts(df, key).agg(F.count_if(F.col("rows") > 1).cast("bigint").alias("duplicate_keys"))
 
 
 def business_key_count(df: DataFrame, business_key) -> DataFrame:
     """Distinct business-key values, NULL counting as one value; NULL without a key."""
     if not business_key:
-        return _one_null_row(df, "business_keys", "bigint")
+        return null_row(df, "business_keys", "bigint")
     return key_counts(df, business_key).agg(F.count(F.lit(1)).alias("business_keys"))
 
 
@@ -105,7 +104,7 @@ def key_distribution(df: DataFrame, key, buckets: int = 4) -> DataFrame:
 def segmentation(df: DataFrame, key, buckets: int = 4) -> DataFrame:
     """Key skew summary such as ``'24%, 25%'``; NULL without a key."""
     if not key:
-        return _one_null_row(df, "segmentation", "string")
+        return null_row(df, "segmentation", "string")
     counts = df.selectExpr("count(1) AS _total", *bucket_count_exprs(df, key, buckets))
     return counts.selectExpr(segmentation_sql("_total", [f"_b{i}" for i in range(buckets)]) + " AS segmentation")
 
@@ -182,7 +181,3 @@ def load_batch_summary(df: DataFrame, key: str, load_ts: str = "tech_load_ts",
         F.count_distinct(col(key)).alias("keys"),
         F.count_distinct(col(job)).alias("jobs"),
     )
-
-
-def empty_result(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

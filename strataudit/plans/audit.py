@@ -165,12 +165,12 @@ def table_reports(pair: LayerPair, checks=DEFAULT_CHECKS, buckets: int = 4):
                 if 1 in chosen:
                     extras.append(kc.agg(F.count_if(F.col("rows") > 1).cast("bigint").alias("ods_pk_doubles")))
                 if 12 in chosen:
-                    extras.append(tabops._one_null_row(h, "bk_counts", "bigint"))
+                    extras.append(tabops.null_row(h, "bk_counts", "bigint"))
         else:
             if 1 in chosen:
-                extras.append(tabops._one_null_row(h, "ods_pk_doubles", "bigint"))
+                extras.append(tabops.null_row(h, "ods_pk_doubles", "bigint"))
             if 12 in chosen:
-                extras.append(tabops._one_null_row(h, "bk_counts", "bigint"))
+                extras.append(tabops.null_row(h, "bk_counts", "bigint"))
     if chosen & {10, 14}:
         sexprs = []
         if 10 in chosen:
