@@ -20,6 +20,7 @@ A history table without rows is listed apart and left out of both reports.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -226,15 +227,29 @@ def probe_empty(history: DataFrame) -> bool:
     return history.select(F.lit(1)).limit(1).count() == 0
 
 
-def audit(spark: SparkSession, pairs: list[LayerPair], checks=DEFAULT_CHECKS, buckets: int = 4) -> AuditResult:
-    """Audit many pairs with the selected checks (their order does not matter)."""
+def audit(spark: SparkSession, pairs: list[LayerPair], checks=DEFAULT_CHECKS, buckets: int = 4,
+          parallel: int = 4) -> AuditResult:
+    """Audit many pairs with the selected checks (their order does not matter).
+
+    The per-table preparation (the emptiness probe, and the batch bounds when the
+    reconciliation is selected) runs from up to ``parallel`` driver threads; the reports
+    themselves stay lazy DataFrames.
+    """
     chosen = tuple(sorted(set(checks)))
-    generals, details, cached, empty = [], [], [], []
-    for pair in pairs:
+
+    def prepare(pair: LayerPair):
         if probe_empty(pair.history):
+            return pair, None
+        return pair, table_reports(pair, chosen, buckets)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        prepared = list(pool.map(prepare, pairs))
+    generals, details, cached, empty = [], [], [], []
+    for pair, reports in prepared:
+        if reports is None:
             empty.append((pair.spec.schema, pair.spec.table))
             continue
-        g, d, c = table_reports(pair, chosen, buckets)
+        g, d, c = reports
         generals.append(g)
         details.append(d)
         cached += c
