@@ -376,9 +376,8 @@ def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for t in (CONTRACT, BALANCE):
         p = pair(spark, data_dir, t)
         b = verops.batch_bounds(p.staging, p.spec.load_ts)
-        got = verops.loaded_rows(p.history, p.spec, b).select(
-            F.lit(b.last).cast("timestamp_ntz").alias("bound"), F.col("actual").alias("loaded_rows")
-        )
+        bound = F.lit(None).cast("timestamp_ntz") if b.last is None else verops.ts_literal(b.last, p.history, p.spec.load_ts)
+        got = verops.loaded_rows(p.history, p.spec, b).select(bound.alias("bound"), F.col("actual").alias("loaded_rows"))
         frames.append((LOAN_TABLES[t][0], got))
     return _per_table(frames)
 

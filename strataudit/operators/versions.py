@@ -75,7 +75,7 @@ def batch_bounds(staging: DataFrame, load_ts: str = "tech_load_ts", job: str = "
     return BatchBounds(r["rows"], r["first"], r["last"], r["job"])
 
 
-def _ts_lit(value, df: DataFrame, load_ts: str):
+def ts_literal(value, df: DataFrame, load_ts: str):
     """A literal of the load-time column's type. Wall-clock times (TIMESTAMP_NTZ) are
     written as text, so neither the driver's nor the session's time zone can shift them."""
     dtype = df.schema[load_ts].dataType
@@ -89,7 +89,7 @@ def before(history: DataFrame, load_ts: str, cutoff) -> DataFrame:
     """History rows strictly before ``cutoff`` (a literal, pushed to the scan)."""
     if cutoff is None:
         return history.limit(0)
-    return history.where(col(load_ts) < _ts_lit(cutoff, history, load_ts))
+    return history.where(col(load_ts) < ts_literal(cutoff, history, load_ts))
 
 
 def snapshot_before(history: DataFrame, staging: DataFrame, spec: TableSpec, bounds: BatchBounds | None = None) -> DataFrame:
@@ -108,8 +108,8 @@ def loaded_rows(history: DataFrame, spec: TableSpec, bounds: BatchBounds) -> Dat
         return history.sparkSession.range(1).select(
             F.lit(None).cast("bigint").alias("actual"), F.lit(None).cast("bigint").alias("gap_rows")
         )
-    first = _ts_lit(bounds.first, history, spec.load_ts)
-    last = _ts_lit(bounds.last, history, spec.load_ts)
+    first = ts_literal(bounds.first, history, spec.load_ts)
+    last = ts_literal(bounds.last, history, spec.load_ts)
     recent = history.where(ts >= first)
     return recent.agg(
         F.count_if(ts >= last).cast("bigint").alias("actual"),
@@ -302,7 +302,7 @@ def increment_rows(history: DataFrame, staging: DataFrame, spec: TableSpec, tomb
         else:
             value = "NULL"
         stones.append(f"CAST({value} AS {t}) AS {ident(name)}")
-    tombstones_df = gone.selectExpr(*stones).withColumn(ts, _ts_lit(bounds.last, history, ts))
+    tombstones_df = gone.selectExpr(*stones).withColumn(ts, ts_literal(bounds.last, history, ts))
     return appended.unionByName(tombstones_df.select(*[col(c) for c in history.columns]))
 
 
@@ -328,11 +328,11 @@ def batch_load_times(history: DataFrame, staging: DataFrame, spec: TableSpec,
     if bounds.first is None:
         loaded = history.limit(0).groupBy(col(spec.load_ts)).agg(F.count(F.lit(1)).alias("history_rows"))
     else:
-        loaded = (history.where(col(spec.load_ts) >= _ts_lit(bounds.first, history, spec.load_ts))
+        loaded = (history.where(col(spec.load_ts) >= ts_literal(bounds.first, history, spec.load_ts))
                   .groupBy(col(spec.load_ts)).agg(F.count(F.lit(1)).alias("history_rows")))
     loaded = loaded.selectExpr(f"{ts} AS _t", "history_rows")
     joined = per_time.join(loaded, F.expr(f"{ts} <=> _t"), "left")
-    last = F.lit(None) if bounds.last is None else _ts_lit(bounds.last, history, spec.load_ts)
+    last = F.lit(None) if bounds.last is None else ts_literal(bounds.last, history, spec.load_ts)
     return joined.select(
         col(spec.load_ts), "staging_rows", F.col("staging_keys").cast("bigint").alias("staging_keys"),
         F.coalesce("history_rows", F.lit(0)).cast("bigint").alias("history_rows"),
@@ -352,7 +352,7 @@ def as_of_snapshot(history: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """The registry at a past moment: per key the latest version loaded at or before
     ``as_of`` (NULL load times never used), kept when not deleted."""
     ts = col(spec.load_ts)
-    rows = history.where(ts.isNotNull() & (ts <= _ts_lit(as_of, history, spec.load_ts)))
+    rows = history.where(ts.isNotNull() & (ts <= ts_literal(as_of, history, spec.load_ts)))
     latest = latest_per_key(rows, list(spec.match_key), spec.load_ts, spec.technical)
     if not spec.has_flag(history):
         return latest
@@ -444,7 +444,7 @@ def increment_diff(history: DataFrame, staging: DataFrame, spec: TableSpec) -> D
         *[F.when(take_s, F.col(f"s_c{j}")).otherwise(F.col(f"b_c{j}")).alias(f"v{j}") for j in range(len(business))],
         F.when(take_s, F.lit(0)).otherwise(F.lit(1)).alias("f"),
     )
-    first = _ts_lit(bounds.first, history, spec.load_ts)
+    first = ts_literal(bounds.first, history, spec.load_ts)
     loaded = history.where(col(spec.load_ts) >= first).select(
         *keys, *[col(c).alias(f"v{j}") for j, c in enumerate(business)], col(flag).cast("int").alias("f")
     )

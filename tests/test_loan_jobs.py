@@ -233,3 +233,39 @@ def test_collect_statistics(spark, data):
             assert abs(r.avg_length - sum(len(v) for v in present) / len(present)) < 1e-9, c
         else:
             assert r.max_length is None and r.avg_length is None, c
+
+
+def test_loaded_rows_and_limit_length_rows(spark, data):
+    d, t = data
+    got = {r.table_name: (r.bound, r.loaded_rows) for r in loans.loaded_rows(spark, d).collect()}
+    for hist, stg in [("ods_contract", "stg_contract"), ("ods_account_balance", "stg_account_balance")]:
+        times = [r["tech_load_ts"] for r in t[stg][0] if r["tech_load_ts"] is not None]
+        bound = max(times) if times else None
+        n = None if bound is None else sum(1 for r in t[hist][0] if r["tech_load_ts"] is not None and r["tech_load_ts"] >= bound)
+        assert got[hist] == (bound, n)
+    limits = {(r.table_name, r.column_name): (r.declared_length, r.rows_at_limit, r.rows_over_limit)
+              for r in loans.limit_length_rows(spark, d).collect()}
+    for name, (rows, _, texts) in t.items():
+        table = "contract" if "contract" in name else "account_balance"
+        lengths = loans.spec(spark, d, table).lengths if name.startswith("ods") else loans.staging_lengths(spark, d, table)
+        for c in texts:
+            if c not in lengths:
+                continue
+            n = lengths[c]
+            present = [r[c] for r in rows if r[c] is not None]
+            want = (n, sum(1 for v in present if len(v) == n), sum(1 for v in present if len(v) > n))
+            assert limits[(name, c)] == want, (name, c)
+
+
+def test_increment_rows_balance(spark, data):
+    d, t = data
+    hrows, hcols, _ = t["ods_account_balance"]
+    srows, _, _ = t["stg_account_balance"]
+    business = [c for c in hcols if c not in ("account_id",) + TECH]
+    s = brute.latest([r for r in srows if r["account_id"] is not None], ["account_id"], business, ["tech_job_id"])
+    h = brute.latest(hrows, ["account_id"], business, ["tech_job_id"])
+    want = sorted(repr(tuple(r.values())) for k, r in s.items()
+                  if k not in h or any(r[c] != h[k][c] for c in business))
+    got = sorted(repr(tuple(x if not hasattr(x, "asDict") else x.asDict() for x in row))
+                 for row in brute.spark_rows(loans.increment_rows_balance(spark, d)))
+    assert got == want
