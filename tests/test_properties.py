@@ -68,3 +68,20 @@ def test_run_audit_restart_skips_finished_tables(spark, scratch):
     assert sorted(r.table_name for r in second.collect()) == ["one", "two"]
     detail = spark.read.parquet(f"{scratch}/detail").where("run_id = 'r1'")
     assert detail.groupBy("table_name").count().where(F.col("count") != 4).count() == 0
+
+
+clean_hist = st.lists(st.tuples(st.sampled_from([1, 2, 3, 4, 5]), values, st.sampled_from(HIST_TIMES[:2]),
+                                st.sampled_from([0, 1])), max_size=10)
+single_time_stg = st.lists(st.tuples(st.sampled_from([1, 2, 3, 4, 5, 6]), values,
+                                     st.just(dt.datetime(2024, 3, 11))), min_size=1, max_size=8)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(hist=clean_hist, stg=single_time_stg)
+def test_load_with_tombstones_passes_reconciliation_and_is_idempotent(spark, hist, stg):
+    h, s = frames(spark, hist, stg)
+    inc = verops.increment_rows(h, s, SPEC, tombstones=True)
+    loaded = h.unionByName(inc)
+    r = verops.reconcile(loaded, s, SPEC).collect()[0]
+    assert r.increment_ok, (r.inserts, r.updates, r.deletes, r.actual)
+    assert verops.increment_rows(loaded, s, SPEC, tombstones=True).count() == 0
