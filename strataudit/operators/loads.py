@@ -68,6 +68,7 @@ def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: T
     key = list(spec.match_key)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read the micro-batch's files once for keys, load and log
         history = spark.read.format(format).load(history_path)
         keys = batch.select(*[col(k) for k in key]).where(all_present([col(k) for k in key])).distinct().persist()
         # The batch's keys are counted first: up to broadcast_keys of them are broadcast, so
@@ -84,6 +85,7 @@ def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: T
             "batch_id bigint, staging_rows bigint, appended_rows bigint",
         )
         write_once(log, f"{log_path}/batch={batch_id}")
+        batch.unpersist()
 
     writer = staging_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer
