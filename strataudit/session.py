@@ -60,13 +60,21 @@ def write_once(df: DataFrame, path: str, format: str = "parquet") -> None:
         df.write.mode("append").format(format).save(path)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the session remove a finished intermediate folder of its own when it ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a new Parquet table in the shared folder and read it back.
 
     This cuts the lineage (the result no longer depends on the tables it was derived
     from, even if they change or an executor is lost) at the cost of one write, where
-    ``checkpoint()`` on an uncached frame would compute it twice.
+    ``checkpoint()`` on an uncached frame would compute it twice. The table lasts as long as
+    the session.
     """
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
