@@ -61,9 +61,9 @@ def byte_sums(data: np.ndarray, fold_case: bool = True) -> np.ndarray:
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of rows of about 64 KB, which stay in a core's cache: first row, bytes, row offsets.
+    """Cut a text column into slices of whole rows: first row, bytes, row offsets.
 
-    A null counts as an empty text. A text is never cut: one longer than a slice stands alone.
+    A slice is about 64 KB, so that the arrays made from it stay in a core's cache. A null counts as an empty text. A text is never cut: one longer than a slice stands alone.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -94,6 +94,17 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray)
     return words, np.searchsorted(first, offsets)
 
 
+def text_words(column: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a text column in order, and for each text where its words begin."""
+    words, begins, count = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    for _, data, offsets in text_slices(column):
+        hashed, first = hashed_words(data, offsets, word_bytes)
+        words.append(hashed)
+        begins.append(first[1:] + count)
+        count += len(hashed)
+    return np.concatenate(words), np.concatenate(begins)
+
+
 def grams(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every `size` consecutive words; empty where there are fewer."""
     n = len(words) - size + 1
@@ -110,3 +121,20 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.sort(values)
     first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.zeros(0, np.int64)
     return ordered[first], np.diff(np.r_[first, len(ordered)])
+
+
+def range_cuts(ordered: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each of `buckets` equal ranges of hashes begins in an ascending array, and its end."""
+    firsts = np.array([(n << 64) // buckets for n in range(buckets)], np.uint64)
+    return np.r_[np.searchsorted(ordered, firsts), len(ordered)]
+
+
+def by_range(ordered: np.ndarray, buckets: int, *columns: np.ndarray) -> list[pa.Array]:
+    """Cut an ascending array of hashes, and arrays beside it, into one binary value per bucket."""
+    cuts = range_cuts(ordered, buckets)
+    return [pa.array([array[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for array in (ordered, *columns)]
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The arrays held by the binary values of a column, as one."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)

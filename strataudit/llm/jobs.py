@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataudit.llm import licenses, lines, mixing, secrets
+from strataudit.llm import contamination, language_model, licenses, lines, mixing, nearest, quality, repeats, secrets
+from strataudit.llm import near_copies as copies
+from strataudit.llm.columns import held_out
 from strataudit.sources.layer import read_table
 
 
@@ -48,3 +50,43 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind, *_ in secrets.PATTERNS],
                         F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
                         secrets.spans_text(F.col("secrets")).alias("spans"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands verbatim in the benchmark, and in which items."""
+    found = contamination.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", contamination.hit_words(F.col("hits")).alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        contamination.contaminated(F.col("hits"), F.col("n_words")).alias("contaminated"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their five-word shingles; the first of each is kept."""
+    grouped = copies.near_copies(table(spark, folder, "documents"), percent=85)
+    return grouped.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a model of six sevenths of the documents."""
+    return language_model.language_model_scores(table(spark, folder, "documents"), held_out(F.col("doc_id"), folds=7, fold=2))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    return nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be labelled good, learned from two thirds of the labels."""
+    documents = table(spark, folder, "documents")
+    aside = held_out(F.col("doc_id"), folds=3, fold=1)
+    model = quality.train(documents, table(spark, folder, "labels").where(~aside))
+    scored = quality.with_quality(documents, model).select("doc_id", aside.alias("held_out"), "score")
+    return scored.select("*", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice or more."""
+    cut = repeats.without_repeats(table(spark, folder, "documents"), size=200, keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
