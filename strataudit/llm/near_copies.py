@@ -155,7 +155,8 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", size: i
         F.col("node").alias("id"), F.col("component").alias("cluster"), "part",
         F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(groups)))
         .otherwise(F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other"))).alias("place"))
-    links = placed.join(texts, "id").groupBy("place").applyInArrow(_links(size, percent), "a long, b long")
+    # Most clusters don't fit into memory at scale, so texts meet them the same way at every size.
+    links = placed.hint("merge").join(texts, "id").groupBy("place").applyInArrow(_links(size, percent), "a long, b long")
     linked = components(links)
 
     owners = classes.join(linked, classes["first"] == linked["node"], "left").select(
