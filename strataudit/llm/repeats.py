@@ -141,11 +141,15 @@ def _ask_strings(size: int, buckets: int, keep_first: bool):
     def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
         strings = Strings(block["text"], size)
-        flags = joined(answers["flags"], np.uint8)[np.searchsorted(distinct(strings.stretches)[0], strings.stretches)]
-        various = joined(answers["various"], np.uint8)[np.searchsorted(distinct(strings.anchors)[0], strings.anchors)] > 0
+        # Notes follow the order of fingerprints, as the texts of a block may come in another order later.
+        order = np.argsort(strings.stretches)
+        ordered = strings.stretches[order]
+        each = order[np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])] if len(order) else order
+        flags = joined(answers["flags"], np.uint8)
+        various = joined(answers["various"], np.uint8)[np.searchsorted(distinct(strings.anchors)[0], strings.anchors[each])] > 0
         # One copy of a repeated stretch speaks for all, unless the first copy of each string must be found.
-        asked = various & ((flags & REPEATED == 0) | (flags & FIRST > 0) | keep_first)
-        known = (flags | ASKED * asked).astype(np.uint8)
+        known = (flags | ASKED * (various & ((flags & REPEATED == 0) | (flags & FIRST > 0) | keep_first))).astype(np.uint8)
+        asked = known[np.searchsorted(strings.stretches[each], strings.stretches)] & ASKED > 0
         number = block["block"][0].as_py()
         hashes, counts = _sent(strings.fingerprints(strings.starts(asked)), buckets)
         return pa.table({"bucket": [*range(buckets), -1 - number], "block": [number] * (buckets + 1),
@@ -174,9 +178,10 @@ def _repeated(values: np.ndarray, flags: np.ndarray, keep_first: bool) -> np.nda
 
 def _cut(size: int, keep_first: bool):
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket")
+        answers, block = answers.sort_by("bucket"), block.sort_by("id")
         strings = Strings(block["text"], size)
         known, flags = np.frombuffer(answers["flags"][0].as_py(), np.uint8), joined(answers["flags"][1:], np.uint8)
+        known = known[np.searchsorted(distinct(strings.stretches)[0], strings.stretches)]
         asked = known & ASKED > 0
         whole = _repeated(strings.stretches, known, keep_first) & ~(asked & keep_first)
         starts = strings.starts(asked)

@@ -130,6 +130,8 @@ def test_first_copies_of_passages_stay(spark, block_bytes):
     none = {r.doc_id: r for r in repeats.without_repeats(docs, size=50, keep_first=False, block_bytes=block_bytes).collect()}
     for doc, (data, gone) in enumerate(repeated(texts, 50)):
         assert none[doc].kept == bytes(b for b, g in zip(data, gone) if not g)
+    shuffled = repeats.without_repeats(docs.repartition(7), size=50, keep_first=False, block_bytes=block_bytes)
+    assert {r.doc_id: r for r in shuffled.collect()} == none
     kept = [r.kept for r in repeats.without_repeats(docs, size=50, block_bytes=block_bytes).collect()]
     strings = lambda parts: {p[at : at + 50] for p in parts for at in range(len(p) - 49)}
     assert sum(map(len, kept)) > sum(len(r.kept) for r in none.values())
