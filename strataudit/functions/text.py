@@ -97,7 +97,7 @@ def value_text_sql(e: str, dt: T.DataType) -> str:
     if isinstance(dt, T.FloatType):
         return shortest_double_sql(e, is_float=True)
     if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return f"date_format({e}, 'yyyy-MM-dd HH:mm:ss')"
+        return f"substring(CAST({e} AS STRING), 1, 19)"  # a wall-clock time's own text, in any time zone
     return f"CAST({e} AS STRING)"
 
 

@@ -16,7 +16,7 @@ Keys and declared lengths always come from the catalog, never from the code.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import lru_cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,13 +49,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spec(spark: SparkSession, data_dir: str, table: str) -> TableSpec:
-    """The pair's keys and declared lengths from the catalog (read once per data folder:
-    the catalog describes the warehouse and does not change while jobs run)."""
-    return _spec(spark, data_dir.rstrip("/"), table)
-
-
-@lru_cache(maxsize=64)
-def _spec(spark: SparkSession, data_dir: str, table: str) -> TableSpec:
+    """The pair's keys and declared lengths as the catalog has them now."""
     return catalog.table_spec(
         read(spark, data_dir, "meta_keys"), read(spark, data_dir, "meta_columns"), HISTORY_SCHEMA, table,
         STAGING_SCHEMA, table,
@@ -318,10 +312,18 @@ def general_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return general
 
 
-def audit_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """General report of both loan pairs with all checks (Detail and empty list built too)."""
+def audit_many_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """General report of both loan pairs with all checks.
+
+    The Detail reports and the list of history tables without rows are stored in the new
+    folder ``folder`` (by default under the shared folder) as ``detail`` and ``empty_tables``.
+    """
     pairs = [pair(spark, data_dir, t) for t in (CONTRACT, BALANCE)]
-    return auditplan.audit(spark, pairs, auditplan.ALL_CHECKS).general
+    result = auditplan.audit(spark, pairs, auditplan.ALL_CHECKS)
+    folder = folder or new_folder(spark, "audit")
+    result.detail.write.parquet(f"{folder}/detail")
+    result.empty_tables.write.parquet(f"{folder}/empty_tables")
+    return result.general
 
 
 def audited_pairs(spark: SparkSession, data_dir: str) -> list:

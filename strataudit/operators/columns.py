@@ -118,112 +118,32 @@ def _positions(df: DataFrame, names: list) -> DataFrame:
     )
 
 
-def _spread_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has cores.
-
-    The unpivot multiplies every row by the number of columns before anything is
-    aggregated, so a one-file table read by one task would do all of that work on one
-    core; moving its raw rows round-robin first costs far less. Tables scanned in many
-    partitions are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
-
-
 def _unpivot_sql(values: list[str]) -> str:
     pairs = ", ".join(f"named_struct('pos', {i}, 'value', {v})" for i, v in enumerate(values))
     return f"inline(array({pairs}))"
 
 
-def _winner_sql() -> str:
-    # Order of a (count, text) candidate: greater count first, then smaller bytes, NULL last.
-    return "min(named_struct('neg', -n, 'is_null', value IS NULL, 'value', value, 'n', n))"
-
-
-def _exact_counts(df: DataFrame, fields: list, positions: list[int]) -> DataFrame:
-    """Winner per column position by counting every value of the listed columns."""
-    values = [value_text_sql(ident(fields[i].name), fields[i].dataType) for i in positions]
-    pairs = ", ".join(f"named_struct('pos', {i}, 'value', {v})" for i, v in zip(positions, values))
-    counts = _spread_narrow(df).selectExpr(f"inline(array({pairs}))").groupBy("pos", "value").agg(
-        F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("pos").agg(F.expr(_winner_sql()).alias("b"))
-
-
-CANDIDATES_FROM_PARTITIONS = 64
-
-
-def top_values(df: DataFrame, columns=None, support: float = 0.005, strategy: str = "auto") -> DataFrame:
+def top_values(df: DataFrame, columns=None) -> DataFrame:
     """Most frequent value per column with its count, the row total and its share.
 
     Values compare as their text (see ``value_text``); NULL is a value and may win. Ties
-    go to the greater count, then the smaller text by bytes, NULL last. Both strategies
-    give the exact result.
-
-    ``count``: every value of every column is counted in one pass: unpivoted into
-    (position, text) pairs, aggregated partially on the map side, the winner picked by a
-    min over an ordering struct.
-
-    ``candidates``: a frequent-items sketch first proposes candidates (every value above
-    ``support`` of the rows is among them) and the candidates and NULLs are counted
-    exactly; a column whose winner holds more than twice ``support`` of the rows is then
-    settled, since no other value can reach that count. Only the remaining, flat columns
-    have every value counted, so the full-width shuffle is paid only by columns without
-    a dominant value, at the price of two extra passes over the table.
-
-    ``auto`` takes ``candidates`` for tables scanned in many partitions and ``count`` for
-    small ones, where the extra passes cost more than the shuffle they save.
+    go to the greater count, then the smaller text by bytes, NULL last. Every value is
+    counted once with partial aggregation; each column's greatest count then selects the
+    tied values, and only those are compared as text.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    names = [f.name for f in fields]
-    n = len(fields)
-    if strategy == "auto":
-        strategy = "candidates" if df.rdd.getNumPartitions() >= CANDIDATES_FROM_PARTITIONS else "count"
-    if strategy == "count":
-        exact = _exact_counts(df, fields, list(range(n)))
-        totals = df.selectExpr("count(1) AS _rows")
-        out = _positions(df, names).join(exact, "pos", "left").crossJoin(totals)
-        return out.selectExpr(
-            "column_name",
-            "b.value AS top_value",
-            "CAST(coalesce(b.n, 0) AS BIGINT) AS top_count",
-            "CAST(_rows AS BIGINT) AS row_count",
-            "CAST(floor(try_divide(coalesce(b.n, 0) * 10000, _rows)) AS DOUBLE) / 100 AS top_pct",
-        )
-    hexed = _spread_narrow(df).selectExpr(
-        *[f"hex(CAST({value_text_sql(ident(f.name), f.dataType)} AS BINARY)) AS h{i}" for i, f in enumerate(fields)])
-    sketch = hexed.stat.freqItems([f"h{i}" for i in range(n)], support)
-    cands = sketch.selectExpr(
-        "inline(array(" + ", ".join(f"named_struct('pos', {i}, 'items', h{i}_freqItems)" for i in range(n)) + "))"
-    ).selectExpr("pos", "explode(items) AS value").where("value IS NOT NULL").distinct()
-    counted = (
-        hexed.selectExpr(_unpivot_sql([f"h{i}" for i in range(n)]))
-        .join(F.broadcast(cands), ["pos", "value"], "left_semi")
-        .groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
-    )
-    totals = df.selectExpr("count(1) AS _rows", *[f"count_if({ident(f.name)} IS NULL) AS _n{i}" for i, f in enumerate(fields)])
-    nulls = totals.selectExpr(
-        "_rows", "inline(array(" + ", ".join(f"named_struct('pos', {i}, 'value', CAST(NULL AS STRING), 'n', _n{i})"
-                                             for i in range(n)) + "))"
-    )
-    # Candidates and NULL counted exactly, per column: at most 1/support + 1 rows each.
-    known = counted.join(nulls.select("pos", "_rows").distinct(), "pos").unionByName(nulls.where("n > 0"))
-    best = known.groupBy("pos").agg(F.expr(_winner_sql()).alias("b"), F.max("_rows").alias("_rows")).collect()
-    settled = {r.pos: r for r in best if r.b.n > 2 * support * r._rows}
-    rows_total = totals.first()["_rows"] if not best else best[0]._rows
-    spark = df.sparkSession
-    decided = spark.createDataFrame(
-        [(pos, r.b.value, r.b.n) for pos, r in settled.items()], "pos int, hex string, n bigint")
-    flat = [i for i in range(n) if i not in settled]
-    if flat:
-        exact = _exact_counts(df, fields, flat).selectExpr("pos", "hex(CAST(b.value AS BINARY)) AS hex", "b.n AS n")
-        decided = decided.unionByName(exact)
-    out = _positions(df, names).join(decided, "pos", "left")
+    values = [value_text_sql(ident(f.name), f.dataType) for f in fields]
+    counts = df.selectExpr(_unpivot_sql(values)).groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
+    greatest = counts.groupBy("pos").agg(F.max("n").alias("n"), F.sum("n").alias("_rows"))
+    tied = counts.join(F.broadcast(greatest), ["pos", "n"])  # one row per column
+    best = tied.groupBy("pos", "n", "_rows").agg(F.min("value").alias("value"))
+    out = _positions(df, [f.name for f in fields]).join(best, "pos", "left")
     return out.selectExpr(
         "column_name",
-        "CAST(unhex(hex) AS STRING) AS top_value",
+        "value AS top_value",
         "CAST(coalesce(n, 0) AS BIGINT) AS top_count",
-        f"CAST({int(rows_total)} AS BIGINT) AS row_count",
-        f"CAST(floor(try_divide(coalesce(n, 0) * 10000, {int(rows_total)})) AS DOUBLE) / 100 AS top_pct",
+        "CAST(coalesce(_rows, 0) AS BIGINT) AS row_count",
+        "CAST(floor(try_divide(n * 10000, _rows)) AS DOUBLE) / 100 AS top_pct",
     )
 
 
@@ -240,7 +160,7 @@ def approx_top_values(df: DataFrame, columns=None, support: float = 0.005) -> Da
     fields = [f for f in df.schema.fields if is_text_type(f.dataType) and (columns is None or f.name in columns)]
     names = [f.name for f in fields]
     n = len(fields)
-    hexed = _spread_narrow(df).selectExpr(*[f"hex(CAST({ident(f.name)} AS BINARY)) AS h{i}" for i, f in enumerate(fields)])
+    hexed = df.selectExpr(*[f"hex(CAST({ident(f.name)} AS BINARY)) AS h{i}" for i, f in enumerate(fields)])
     sketch = hexed.stat.freqItems([f"h{i}" for i in range(n)], support)
     cands = sketch.selectExpr(
         "inline(array(" + ", ".join(f"named_struct('pos', {i}, 'items', h{i}_freqItems)" for i in range(n)) + "))"

@@ -1,39 +1,74 @@
 """Incremental loads into an append-only history table.
 
-The increment is computed against the history it is appended to, so a load is
-idempotent by construction: after a successful append, or after a stop that left part
-of it committed, recomputing the increment yields only what is still missing. The
-increment is written to a table in the shared folder before the append, which cuts its
-lineage from the history it reads; the rows returned are exactly the rows written.
+A batch's increment is computed once against the history and recorded in the shared folder
+under the identity of the load. Whatever happens afterwards, a rerun appends only recorded rows
+that the history still lacks, so every load takes effect exactly once.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataudit.functions.text import all_present, col
-from strataudit.operators.versions import batch_bounds, increment_rows
-from strataudit.session import materialize, shared_dir, write_once
+from strataudit.functions.text import col
+from strataudit.operators.versions import increment_rows
+from strataudit.session import committed, materialize, shared_dir, write_once
 from strataudit.spec import TableSpec
 
 
+def _load_identity(history_path: str, staging: DataFrame, tombstones: bool) -> str:
+    """Names a load by its target and the content of its batch, whatever the order of rows."""
+    row = F.xxhash64(*[col(c) for c in staging.columns])
+    content = staging.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1_000_003)))).first()
+    return hashlib.sha256(repr((history_path.rstrip("/"), tombstones, *content)).encode()).hexdigest()[:24]
+
+
+def _not_yet_loaded(increment: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows of a recorded increment that the history doesn't hold once more than before the load."""
+    columns = history.columns
+    row = F.xxhash64(*[col(c) for c in columns])
+    held = (history.select(row.alias("_row")).join(increment.select("_row").distinct(), "_row", "left_semi")
+            .groupBy("_row").agg(F.count(F.lit(1)).alias("_now")))
+    left = increment.join(held, "_row", "left").where(F.coalesce("_now", F.lit(0)) <= F.col("_before"))
+    return left.select(*[col(c) for c in columns])
+
+
+def recorded_increment(spark: SparkSession, history_path: str, staging: DataFrame, spec: TableSpec,
+                       tombstones: bool, format: str) -> DataFrame:
+    """The increment of a batch as first computed, with how often the history held each row then.
+
+    It is written once to the shared folder under the load's identity, so a load that runs
+    again, after it finished or stopped half-way, works on the same rows.
+    """
+    path = f"{shared_dir(spark).rstrip('/')}/strataudit/loads/{_load_identity(history_path, staging, tombstones)}"
+    if not committed(spark, path):
+        history = spark.read.format(format).load(history_path)
+        rows = materialize(increment_rows(history, staging, spec, tombstones=tombstones)
+                           .withColumn("_row", F.xxhash64(*[col(c) for c in history.columns])), "increment")
+        held = (history.select(F.xxhash64(*[col(c) for c in history.columns]).alias("_row"))
+                .join(rows.select("_row").distinct(), "_row", "left_semi").groupBy("_row").agg(F.count(F.lit(1)).alias("_before")))
+        write_once(rows.join(held, "_row", "left").withColumn("_before", F.coalesce("_before", F.lit(0))), path)
+    return spark.read.parquet(path)
+
+
 def append_increment(spark: SparkSession, history_path: str, staging: DataFrame, spec: TableSpec,
                      tombstones: bool = False, format: str = "parquet") -> DataFrame:
     """Append to the history at ``history_path`` the rows the batch implies and return them.
 
     With ``tombstones`` the batch is a full snapshot and vanished live keys get a
     tombstone. An empty batch appends nothing (an empty snapshot is taken as a failed
-    delivery, not as the deletion of everything).
+    delivery, not as the deletion of everything). The same batch loaded again appends, and
+    returns, only what an earlier run left out.
     """
-    shared_dir(spark)
     history = spark.read.format(format).load(history_path)
-    bounds = batch_bounds(staging, spec.load_ts)
-    if bounds.rows == 0:
+    if staging.isEmpty():
         return history.limit(0)
-    inc = materialize(increment_rows(history, staging, spec, tombstones=tombstones, bounds=bounds), "increment")
-    inc.write.mode("append").format(format).save(history_path)
-    return inc
+    recorded = recorded_increment(spark, history_path, staging, spec, tombstones, format)
+    missing = materialize(_not_yet_loaded(recorded, history), "increment")
+    missing.write.mode("append").format(format).save(history_path)
+    return missing
 
 
 def load_and_reconcile(history: DataFrame, staging: DataFrame, spec: TableSpec) -> DataFrame:
@@ -53,37 +88,24 @@ def load_and_reconcile(history: DataFrame, staging: DataFrame, spec: TableSpec)
 
 def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: TableSpec,
                            checkpoint: str, log_path: str, available_now: bool = True,
-                           format: str = "parquet", broadcast_keys: int = 2_000_000):
+                           format: str = "parquet"):
     """Load staging rows into the history continuously as they arrive.
 
-    Each micro-batch is an increment (no tombstones): only history rows of the keys the
-    batch carries are kept (a semi-join on the batch's distinct keys, broadcast when there
-    are at most ``broadcast_keys`` of them), their latest
-    versions are compared with the batch's latest rows, and new, revived or changed
-    versions are appended. A per-batch log records staging rows and rows appended, written
-    once per batch id so a replayed batch leaves one entry.
+    Each micro-batch is an increment (no tombstones), loaded like any batch by
+    ``append_increment``: a batch replayed by this or another stream appends nothing more.
+    A per-batch log records staging rows and the rows its load implied, written once per
+    batch id so a replayed batch leaves one entry.
     """
     spark = staging_stream.sparkSession
     shared_dir(spark)
-    key = list(spec.match_key)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read the micro-batch's files once for keys, load and log
-        history = spark.read.format(format).load(history_path)
-        keys = batch.select(*[col(k) for k in key]).where(all_present([col(k) for k in key])).distinct().persist()
-        # The batch's keys are counted first: up to broadcast_keys of them are broadcast, so
-        # the history is filtered where it is read instead of being shuffled every batch.
-        small = keys.count() <= broadcast_keys
-        relevant = history.join(F.broadcast(keys) if small else keys, key, "left_semi")
-        inc = materialize(increment_rows(relevant, batch, spec), "increment")
-        keys.unpersist()
-        appended = inc.count()
-        if appended:
-            inc.write.mode("append").format(format).save(history_path)
-        log = spark.createDataFrame(
-            [(int(batch_id), int(batch.count()), int(appended))],
-            "batch_id bigint, staging_rows bigint, appended_rows bigint",
-        )
+        batch = batch.persist()  # read the micro-batch's files once for its identity, load and log
+        append_increment(spark, history_path, batch, spec, format=format)
+        rows = batch.count()
+        implied = recorded_increment(spark, history_path, batch, spec, False, format).count() if rows else 0
+        log = spark.createDataFrame([(int(batch_id), int(rows), int(implied))],
+                                    "batch_id bigint, staging_rows bigint, appended_rows bigint")
         write_once(log, f"{log_path}/batch={batch_id}")
         batch.unpersist()
 

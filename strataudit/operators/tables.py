@@ -139,27 +139,19 @@ def versions_per_key(df: DataFrame, key) -> DataFrame:
     )
 
 
-def duplicate_key_rows(df: DataFrame, key, broadcast_limit: int = 2_000_000) -> DataFrame:
+def duplicate_key_rows(df: DataFrame, key) -> DataFrame:
     """Each key value held by two or more rows with its copies and distinct whole rows.
 
-    The duplicated key values are found first by a key-only grouping (partial on the map
-    side), kept in memory and counted. When there are at most ``broadcast_limit`` of them
-    they are broadcast to a semi-join, so only the rows of duplicated keys are grouped by
-    their whole width; otherwise every row is. Exact repeats are collapsed by that
-    whole-row grouping, then regrouped by key; two NULLs are equal and text compares byte
-    for byte.
+    A key-only grouping (partial on the map side) finds the duplicated key values, and only
+    their rows are grouped by their whole width. Exact repeats are collapsed by that
+    grouping, then regrouped by key; two NULLs are equal and text compares byte for byte.
     """
     keys = [col(k) for k in key]
-    dup = key_counts(df, key).where(F.col("rows") > 1).select(*keys).persist()
-    rows = df
-    if dup.count() <= broadcast_limit:
-        same = F.expr(" AND ".join(f"t.{ident(k)} <=> d.{ident(k)}" for k in key))
-        rows = df.alias("t").join(F.broadcast(dup.alias("d")), same, "left_semi")
-    else:
-        dup.unpersist()
+    repeated = key_counts(df, key).where(F.col("rows") > 1).select(*keys)
+    same = F.expr(" AND ".join(f"t.{ident(k)} <=> d.{ident(k)}" for k in key))
+    rows = df.alias("t").join(repeated.alias("d"), same, "left_semi")
     whole = rows.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = whole.groupBy(*keys).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
-    return per_key.where(F.col("copies") > 1)
+    return whole.groupBy(*keys).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def null_key_rows(df: DataFrame, key: str, load_ts: str = "tech_load_ts") -> DataFrame:

@@ -446,7 +446,7 @@ def increment_diff(history: DataFrame, staging: DataFrame, spec: TableSpec) -> D
     )
     first = ts_literal(bounds.first, history, spec.load_ts)
     loaded = history.where(col(spec.load_ts) >= first).select(
-        *keys, *[col(c).alias(f"v{j}") for j, c in enumerate(business)], col(flag).cast("int").alias("f")
+        *keys, *[col(c).alias(f"v{j}") for j, c in enumerate(business)], (col(flag).cast("int") if spec.has_flag(history) else F.lit(0)).alias("f")
     )
     group = key + [f"v{j}" for j in range(len(business))] + ["f"]
     e = expected.groupBy(*group).agg(F.count(F.lit(1)).alias("e_n"))

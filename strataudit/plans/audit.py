@@ -131,11 +131,11 @@ def _column_flag_sums(pair: LayerPair, checks: set) -> dict:
 
 
 def table_reports(pair: LayerPair, checks=DEFAULT_CHECKS, buckets: int = 4):
-    """General row and Detail rows of one non-empty pair, plus the frames worth caching."""
+    """General row and Detail rows of one non-empty pair, plus the frames that both share."""
     chosen = set(checks)
     spec, h, s = pair.spec, pair.history, pair.staging
     names = [f"{text(spec.schema)} AS schema_name", f"{text(spec.table)} AS table_name"]
-    hagg = _history_aggregate(pair, chosen, buckets).persist()
+    hagg = _history_aggregate(pair, chosen, buckets)
 
     values = {}
     if 11 in chosen:

@@ -124,6 +124,8 @@ def run_audit(spark: SparkSession, pairs: list, folder: str, env: str, run_id: s
             _write_table_part(empty.withColumn("is_empty", F.lit(True)), epath, env, run_id, spec.schema, spec.table)
             return
         general, detail, cached = table_reports(pair, chosen, buckets)
+        for c in cached:
+            c.persist()
         try:
             _write_table_part(detail, dpath, env, run_id, spec.schema, spec.table)
             _write_table_part(general, gpath, env, run_id, spec.schema, spec.table)

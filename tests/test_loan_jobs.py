@@ -89,13 +89,12 @@ def test_column_checks(spark, data):
             assert empty[(hist, c)] == is_empty, c
 
 
-@pytest.mark.parametrize("strategy", ["count", "candidates"])
-def test_top_values(spark, data, strategy):
+def test_top_values(spark, data):
     from strataudit.operators import columns as colops
     d, t = data
     rows, cols, _ = t["ods_contract"]
     want = brute.top_values(rows, cols)
-    got_df = colops.top_values(loans.read(spark, d, "ods_contract"), strategy=strategy)
+    got_df = colops.top_values(loans.read(spark, d, "ods_contract"))
     got = {r[0].decode(): tuple(r[1:]) for r in brute.spark_rows(got_df)}
     assert got == want
 

@@ -71,10 +71,9 @@ def test_column_profile(profile):
             p["raw"].observed_length) == (4, 12, 0, 2)
 
 
-@pytest.mark.parametrize("strategy", ["count", "candidates"])
-def test_top_values(profile, strategy):
+def test_top_values(profile):
     got = {r.column_name: (r.top_value, r.top_count, r.row_count, r.top_pct)
-           for r in colops.top_values(profile, strategy=strategy).collect()}
+           for r in colops.top_values(profile).collect()}
     assert got == {
         "id": ("1", 4, 7, 57.14),
         "code": ("AB", 4, 7, 57.14),
@@ -86,12 +85,11 @@ def test_top_values(profile, strategy):
     }
 
 
-@pytest.mark.parametrize("strategy", ["count", "candidates"])
-def test_top_value_tie_goes_to_smaller_text_then_null_last(spark, strategy):
+def test_top_value_tie_goes_to_smaller_text_then_null_last(spark):
     df = spark.sql("SELECT * FROM VALUES ('b'), ('a'), (NULL), ('b'), ('a'), (NULL) AS t(v)")
-    r = colops.top_values(df, strategy=strategy).collect()[0]
+    r = colops.top_values(df).collect()[0]
     assert (r.top_value, r.top_count) == ("a", 2)
-    empty = colops.top_values(df.limit(0), strategy=strategy).collect()[0]
+    empty = colops.top_values(df.limit(0)).collect()[0]
     assert (empty.top_value, empty.top_count, empty.row_count) == (None, 0, 0)
 
 
