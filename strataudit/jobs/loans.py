@@ -347,6 +347,15 @@ def audit_run(spark: SparkSession, data_dir: str, env: str = "PROD", run_id: str
     return sink.run_audit(spark, audited_pairs(spark, data_dir), folder, env, run_id, auditplan.DEFAULT_CHECKS)
 
 
+def audit_detail_run(spark: SparkSession, data_dir: str, env: str = "PROD", run_id: str | None = None,
+                     folder: str | None = None) -> DataFrame:
+    """As audit_run, returning the run's Detail report: one row per history column."""
+    run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    folder = folder or new_folder(spark, "reports")
+    audit_run(spark, data_dir, env, run_id, folder)
+    return sink.read_detail(spark, folder, env, run_id)
+
+
 # -- versions and increments -------------------------------------------------------------------
 
 
@@ -445,6 +454,12 @@ def redundant_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return verops.redundant_versions(p.history, p.spec)
 
 
+def contract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract states with the time each was valid, to join past events to."""
+    p = pair(spark, data_dir, CONTRACT)
+    return verops.validity_periods(p.history, p.spec)
+
+
 def increment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract, rows the batch implied but the history lacks, and stray loaded rows."""
     p = pair(spark, data_dir, CONTRACT)

@@ -90,24 +90,36 @@ def empty_columns(df: DataFrame) -> DataFrame:
     return column_profile(df).select("column_name", "is_empty")
 
 
+def _text_columns(df: DataFrame, measure, lengths: dict | None = None) -> DataFrame:
+    """column_name, declared_length and value of each text column, ``measure`` being the SQL
+    aggregate of a column. Only text columns are read."""
+    fields = [f for f in df.schema.fields if is_text_type(f.dataType)]
+    if not fields:
+        return df.sparkSession.createDataFrame([], "column_name string, declared_length bigint, value bigint")
+    rows = ", ".join(
+        f"named_struct('column_name', {text(f.name)}, 'declared_length', CAST({number(_declared(lengths, f.name))} AS BIGINT), "
+        f"'value', CAST(_c{i} AS BIGINT))" for i, f in enumerate(fields))
+    return df.selectExpr(*[f"{measure(ident(f.name))} AS _c{i}" for i, f in enumerate(fields)]).selectExpr(f"inline(array({rows}))")
+
+
 def length_limits(df: DataFrame, lengths: dict, unit: str = "bytes") -> DataFrame:
     """Text columns whose longest value reaches the declared length: column_name,
     declared_length, at_limit. ``unit`` is ``bytes`` or ``chars``."""
-    chars = unit == "chars"
-    p = column_profile(df, lengths, chars=chars).where("is_text")
-    return p.select("column_name", "declared_length", F.col("at_limit_chars" if chars else "at_limit").alias("at_limit"))
+    length = char_length_sql if unit == "chars" else lambda c: f"octet_length({c})"
+    return _text_columns(df, lambda c: f"max({length(c)})", lengths).selectExpr(
+        "column_name", "declared_length", "coalesce(CAST(value >= declared_length AS INT), 0) AS at_limit")
 
 
 def invalid_utf8(df: DataFrame) -> DataFrame:
     """Text columns with their count of values that are not valid UTF-8."""
-    p = column_profile(df).where("is_text")
-    return p.select("column_name", "invalid_rows", (F.col("invalid_rows") > 0).cast("int").alias("not_utf8"))
+    return _text_columns(df, lambda c: f"count_if(NOT is_valid_utf8({c}))").selectExpr(
+        "column_name", "value AS invalid_rows", "CAST(value > 0 AS INT) AS not_utf8")
 
 
 def length_stats(df: DataFrame, lengths: dict) -> DataFrame:
     """Text columns: longest value in bytes beside the declared length."""
-    p = column_profile(df, lengths).where("is_text")
-    return p.select("column_name", "observed_length", F.col("declared_length").cast("int"))
+    return _text_columns(df, lambda c: f"max(octet_length({c}))", lengths).selectExpr(
+        "column_name", "CAST(value AS INT) AS observed_length", "CAST(declared_length AS INT) AS declared_length")
 
 
 def _positions(df: DataFrame, names: list) -> DataFrame:

@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataudit.functions.text import col
-from strataudit.operators.versions import increment_rows
+from strataudit.operators.versions import increment_rows, reconcile, successive_rows
 from strataudit.session import committed, materialize, shared_dir, write_once
 from strataudit.spec import TableSpec
 
 
-def _load_identity(history_path: str, staging: DataFrame, tombstones: bool) -> str:
+def _load_identity(history_path: str, staging: DataFrame, *mode: bool) -> str:
     """Names a load by its target and the content of its batch, whatever the order of rows."""
     row = F.xxhash64(*[col(c) for c in staging.columns])
     content = staging.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1_000_003)))).first()
-    return hashlib.sha256(repr((history_path.rstrip("/"), tombstones, *content)).encode()).hexdigest()[:24]
+    return hashlib.sha256(repr((history_path.rstrip("/"), *mode, *content)).encode()).hexdigest()[:24]
 
 
 def _not_yet_loaded(increment: DataFrame, history: DataFrame) -> DataFrame:
@@ -36,17 +36,19 @@ def _not_yet_loaded(increment: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def recorded_increment(spark: SparkSession, history_path: str, staging: DataFrame, spec: TableSpec,
-                       tombstones: bool, format: str) -> DataFrame:
+                       tombstones: bool, format: str, every_version: bool = False) -> DataFrame:
     """The increment of a batch as first computed, with how often the history held each row then.
 
     It is written once to the shared folder under the load's identity, so a load that runs
     again, after it finished or stopped half-way, works on the same rows.
     """
-    path = f"{shared_dir(spark).rstrip('/')}/strataudit/loads/{_load_identity(history_path, staging, tombstones)}"
+    load = _load_identity(history_path, staging, tombstones, *([True] if every_version else []))
+    path = f"{shared_dir(spark).rstrip('/')}/strataudit/loads/{load}"
     if not committed(spark, path):
         history = spark.read.format(format).load(history_path)
-        rows = materialize(increment_rows(history, staging, spec, tombstones=tombstones)
-                           .withColumn("_row", F.xxhash64(*[col(c) for c in history.columns])), "increment")
+        implied = (successive_rows(history, staging, spec) if every_version
+                   else increment_rows(history, staging, spec, tombstones=tombstones))
+        rows = materialize(implied.withColumn("_row", F.xxhash64(*[col(c) for c in history.columns])), "increment")
         held = (history.select(F.xxhash64(*[col(c) for c in history.columns]).alias("_row"))
                 .join(rows.select("_row").distinct(), "_row", "left_semi").groupBy("_row").agg(F.count(F.lit(1)).alias("_before")))
         write_once(rows.join(held, "_row", "left").withColumn("_before", F.coalesce("_before", F.lit(0))), path)
@@ -62,15 +64,45 @@ def append_increment(spark: SparkSession, history_path: str, staging: DataFrame,
     delivery, not as the deletion of everything). The same batch loaded again appends, and
     returns, only what an earlier run left out.
     """
-    history = spark.read.format(format).load(history_path)
     if staging.isEmpty():
-        return history.limit(0)
-    recorded = recorded_increment(spark, history_path, staging, spec, tombstones, format)
+        return spark.read.format(format).load(history_path).limit(0)
+    return _append_recorded(spark, history_path, recorded_increment(spark, history_path, staging, spec, tombstones, format), format)
+
+
+def _append_recorded(spark: SparkSession, history_path: str, recorded: DataFrame, format: str) -> DataFrame:
+    """Append what the history still lacks of a recorded increment and return it."""
+    history = spark.read.format(format).load(history_path)
     missing = materialize(_not_yet_loaded(recorded, history), "increment")
     missing.write.mode("append").format(format).save(history_path)
     return missing
 
 
+def load_batch(spark: SparkSession, history_path: str, staging: DataFrame, spec: TableSpec,
+               format: str = "parquet") -> DataFrame:
+    """Load one delivered batch into the history at ``history_path`` and reconcile the load.
+
+    A history with a deletion flag takes the batch as a full snapshot and gets tombstones.
+    Returns one row: schema_name, table_name, appended_rows (tombstones included), tombstones
+    (NULL without the flag), expected, actual, gap_rows, increment_ok. The counts are those of
+    the recorded load, so a rerun returns the same row and appends nothing. An empty batch
+    loads nothing and leaves the reconciliation NULL.
+    """
+    flagged = spec.has_flag(spark.read.format(format).load(history_path))
+    if staging.isEmpty():
+        appended = stones = 0
+    else:
+        recorded = recorded_increment(spark, history_path, staging, spec, flagged, format)
+        _append_recorded(spark, history_path, recorded, format)
+        stone = F.count_if(col(spec.deleted_flag) == 1) if flagged else F.lit(0)
+        appended, stones = recorded.agg(F.count(F.lit(1)), stone).first()
+    checked = reconcile(spark.read.format(format).load(history_path), staging, spec)
+    return checked.select(
+        F.lit(spec.schema).alias("schema_name"), F.lit(spec.table).alias("table_name"),
+        F.lit(appended).cast("bigint").alias("appended_rows"),
+        F.lit(stones if flagged else None).cast("bigint").alias("tombstones"),
+        "expected", "actual", "gap_rows", "increment_ok")
+
+
 def load_and_reconcile(history: DataFrame, staging: DataFrame, spec: TableSpec) -> DataFrame:
     """Load a snapshot batch with tombstones into ``history`` and reconcile the result.
 
@@ -78,8 +110,6 @@ def load_and_reconcile(history: DataFrame, staging: DataFrame, spec: TableSpec)
     are materialized, unioned with the history, and the union is reconciled with the
     batch. Returns inserts, updates, deletes, expected, actual, gap_rows, increment_ok.
     """
-    from strataudit.operators.versions import reconcile
-
     shared_dir(history.sparkSession)
     inc = materialize(increment_rows(history, staging, spec, tombstones=True), "increment")
     loaded = history.unionByName(inc)
@@ -88,11 +118,13 @@ def load_and_reconcile(history: DataFrame, staging: DataFrame, spec: TableSpec)
 
 def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: TableSpec,
                            checkpoint: str, log_path: str, available_now: bool = True,
-                           format: str = "parquet"):
+                           format: str = "parquet", every_version: bool = False):
     """Load staging rows into the history continuously as they arrive.
 
     Each micro-batch is an increment (no tombstones), loaded like any batch by
     ``append_increment``: a batch replayed by this or another stream appends nothing more.
+    With ``every_version`` each changed version of a key is appended (``successive_rows``), so
+    the history doesn't depend on how arrivals were cut into micro-batches.
     A per-batch log records staging rows and the rows its load implied, written once per
     batch id so a replayed batch leaves one entry.
     """
@@ -101,9 +133,11 @@ def start_increment_loader(staging_stream: DataFrame, history_path: str, spec: T
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # read the micro-batch's files once for its identity, load and log
-        append_increment(spark, history_path, batch, spec, format=format)
-        rows = batch.count()
-        implied = recorded_increment(spark, history_path, batch, spec, False, format).count() if rows else 0
+        rows = implied = batch.count()
+        if rows:
+            recorded = recorded_increment(spark, history_path, batch, spec, False, format, every_version)
+            _append_recorded(spark, history_path, recorded, format)
+            implied = recorded.count()
         log = spark.createDataFrame([(int(batch_id), int(rows), int(implied))],
                                     "batch_id bigint, staging_rows bigint, appended_rows bigint")
         write_once(log, f"{log_path}/batch={batch_id}")

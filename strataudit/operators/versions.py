@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -362,21 +362,17 @@ def as_of_snapshot(history: DataFrame, spec: TableSpec, as_of) -> DataFrame:
 def deleted_keys(history: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys whose latest load time carries only tombstones: key, deleted_at, versions.
 
-    One aggregation per key holds everything needed: the greatest load time, the row
-    count, and a fixed-width ordering struct whose max says whether every row at the
-    greatest time is a tombstone.
+    Two maxima per key decide it: the latest load time, and the latest one of a row that is
+    not a tombstone.
     """
-    key = list(spec.match_key)
-    ts, flag = col(spec.load_ts), col(spec.deleted_flag)
-    # max over (load time, "is not a tombstone") finds, at the greatest non-NULL load
-    # time, whether any row there is not a tombstone.
-    per_key = history.groupBy(*[col(k) for k in key]).agg(
-        F.max(F.when(ts.isNotNull(), F.struct(ts.alias("t"), (F.coalesce(flag, F.lit(0)) != 1).alias("live")))).alias("m"),
+    keys, ts, flag = [col(k) for k in spec.match_key], col(spec.load_ts), col(spec.deleted_flag)
+    per_key = history.groupBy(*keys).agg(
+        F.max(ts).alias("deleted_at"),
+        F.max(F.when(F.coalesce(flag, F.lit(0)) != 1, ts)).alias("_live_at"),
         F.count(F.lit(1)).alias("versions"),
     )
-    return per_key.where(F.col("m").isNotNull() & ~F.col("m.live")).select(
-        *[col(k) for k in key], F.col("m.t").alias("deleted_at"), "versions"
-    )
+    gone = F.col("_live_at").isNull() | (F.col("_live_at") < F.col("deleted_at"))
+    return per_key.where(F.col("deleted_at").isNotNull() & gone).select(*keys, "deleted_at", "versions")
 
 
 def redundant_versions(history: DataFrame, spec: TableSpec) -> DataFrame:
@@ -385,86 +381,119 @@ def redundant_versions(history: DataFrame, spec: TableSpec) -> DataFrame:
     in the business columns and the flag). Returns key, tech_load_ts, previous_load_ts,
     copies.
 
-    Rows are first grouped by (key, load time) with a partial aggregation; each group is
-    reduced to its distinct-row count and one representative hash-free value struct.
-    Only then is a lag window taken per key over those small per-time groups.
+    Repeated rows are first collapsed by a grouping over their whole width. A time is plain
+    when one such group is left, and then the row before it belongs to the previous time.
     """
-    key = list(spec.match_key)
-    business = spec.business_columns(history)
-    compare = business + ([spec.deleted_flag] if spec.has_flag(history) else [])
-    ts = spec.load_ts
-    vals = F.struct(*[col(c).alias(f"v{j}") for j, c in enumerate(compare)])
-    per_time = (
-        history.where(col(ts).isNotNull())
-        .groupBy(*[col(k) for k in key], col(ts))
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min(vals).alias("lo"),
-            F.max(vals).alias("hi"),
-        )
-    )
-    # All rows at one time agree exactly when the smallest and greatest value structs are
-    # equal (struct ordering is total, two NULLs equal).
-    plain = F.col("lo").eqNullSafe(F.col("hi"))
-    w = Window.partitionBy(*[col(k) for k in key]).orderBy(col(ts))
-    staged = per_time.select(
-        *[col(k) for k in key], col(ts), "copies", plain.alias("plain"), F.col("lo").alias("v"),
-        F.lag(col(ts)).over(w).alias("previous_load_ts"),
-        F.lag(plain).over(w).alias("prev_plain"),
-        F.lag(F.col("lo")).over(w).alias("prev_v"),
-    )
-    return staged.where(
-        F.col("plain") & F.col("prev_plain") & F.col("v").eqNullSafe(F.col("prev_v"))
-    ).select(*[col(k) for k in key], col(ts), "previous_load_ts", "copies")
+    key, ts = list(spec.match_key), spec.load_ts
+    compare = spec.business_columns(history) + ([spec.deleted_flag] if spec.has_flag(history) else [])
+    types = {f.name: f.dataType for f in history.schema.fields}
+    rows = (history.where(col(ts).isNotNull()).groupBy(*[col(c) for c in [*key, ts, *compare]])
+            .agg(F.count(F.lit(1)).alias("copies")))
+    per_key = f"PARTITION BY {', '.join(ident(k) for k in key)} ORDER BY {ident(ts)}"
+    counted = rows.selectExpr("*", f"count(1) OVER ({per_key} RANGE BETWEEN CURRENT ROW AND CURRENT ROW) AS _kinds")
+    staged = counted.selectExpr(
+        "*", f"lag({ident(ts)}) OVER ({per_key}) AS previous_load_ts", f"lag(_kinds) OVER ({per_key}) AS _kinds0",
+        *[f"lag({ident(c)}) OVER ({per_key}) AS _v{j}" for j, c in enumerate(compare)])
+    changed = any_differs_sql([(ident(c), f"_v{j}", types[c]) for j, c in enumerate(compare)])
+    return staged.where(f"_kinds = 1 AND _kinds0 = 1 AND NOT {changed}").select(
+        *[col(k) for k in key], col(ts), "previous_load_ts", "copies")
+
+
+def validity_periods(history: DataFrame, spec: TableSpec) -> DataFrame:
+    """The history as periods: key, business columns, valid_from and valid_to.
+
+    A period is a longest run of successive live versions that agree in every business
+    column. It ends at the load time of the key's next version, or stays open (NULL). Rows
+    sharing a key and load time count as one version, the one that sorts first; rows without
+    a load time belong to none. An event at time t belongs to the period with
+    ``valid_from <= t`` and ``valid_to`` NULL or after t.
+    """
+    key, ts, business = list(spec.match_key), spec.load_ts, spec.business_columns(history)
+    flag = [spec.deleted_flag] if spec.has_flag(history) else []
+    types = {f.name: f.dataType for f in history.schema.fields}
+    rows = history.where(col(ts).isNotNull()).select(*[col(c) for c in [*key, *business, ts, *flag]])
+    versions = latest_per_key(rows, [*key, ts], ts, flag)
+    per_key = f"PARTITION BY {', '.join(ident(k) for k in key)} ORDER BY {ident(ts)}"
+    live = f"coalesce({ident(flag[0])} = 0, false)" if flag else "true"
+    followed = versions.selectExpr("*", f"{live} AS _live").selectExpr(
+        "*", f"coalesce(lag(_live) OVER ({per_key}), false) AS _after_live",
+        *[f"lag({ident(c)}) OVER ({per_key}) AS _v{j}" for j, c in enumerate(business)])
+    changed = any_differs_sql([(ident(c), f"_v{j}", types[c]) for j, c in enumerate(business)])
+    # What is left are the first versions of periods and the versions that belong to none.
+    breaks = followed.where(f"NOT (_live AND _after_live) OR {changed}").selectExpr(
+        "*", f"lead({ident(ts)}) OVER ({per_key}) AS valid_to")
+    return breaks.where("_live").select(*[col(c) for c in [*key, *business]], col(ts).alias("valid_from"), "valid_to")
+
+
+def successive_rows(history: DataFrame, staging: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows to append when every staging version counts, not only the latest of its key.
+
+    The versions of a key are its latest history row, then its staging rows by load time, one
+    per load time. A staging version is appended when none precedes it, or the preceding one
+    is a tombstone or differs in a business column. Rows without key or load time are not
+    loaded. Loading the load times one by one or together appends the same rows.
+    """
+    key, ts, business = list(spec.match_key), spec.load_ts, _business(staging, spec)
+    flag = spec.deleted_flag if spec.has_flag(history) else None
+    types = {f.name: f.dataType for f in history.schema.fields}
+    arrived = staging.where(all_present([col(c) for c in [*key, ts]]))
+    new = latest_per_key(arrived, [*key, ts], ts, spec.technical)
+    same_key = F.expr(" AND ".join(f"h.{ident(k)} = s.{ident(k)}" for k in key))
+    touched = history.alias("h").join(arrived.select(*[col(k) for k in key]).alias("s"), same_key, "left_semi")
+    old = latest_per_key(touched.select(*[col(c) for c in [*key, *business, ts, *([flag] if flag else [])]]),
+                         key, ts, spec.technical)
+
+    def typed(frame: DataFrame, fresh: bool) -> DataFrame:
+        held = {c.lower(): c for c in frame.columns}
+        value = lambda c: "0" if fresh and c == flag else ident(held[c.lower()]) if c.lower() in held else "NULL"
+        return frame.selectExpr(
+            *[f"CAST({value(c)} AS {types[c].simpleString()}) AS {ident(c)}" for c in history.columns], f"{fresh} AS _new")
+
+    per_key = f"PARTITION BY {', '.join(ident(k) for k in key)} ORDER BY _new, {ident(ts)}"
+    chain = typed(old, False).unionByName(typed(new, True)).selectExpr(
+        "*", f"lag(_new) OVER ({per_key}) IS NULL AS _first",
+        f"coalesce(lag({ident(flag) if flag else '0'}) OVER ({per_key}) = 1, false) AS _revived",
+        *[f"lag({ident(c)}) OVER ({per_key}) AS _v{j}" for j, c in enumerate(business)])
+    changed = any_differs_sql([(ident(c), f"_v{j}", types[c]) for j, c in enumerate(business)])
+    return chain.where(f"_new AND (_first OR _revived OR {changed})").select(*[col(c) for c in history.columns])
 
 
 def increment_diff(history: DataFrame, staging: DataFrame, spec: TableSpec) -> DataFrame:
     """Per key, rows the batch implies but the history lacks (``missing``) and rows the
     history loaded that the batch does not imply (``stray``), compared as multisets.
 
-    Expected rows come from the classification (inserts and updates with flag 0, deletes
-    with flag 1); loaded rows are history rows at or after the batch's least load time.
-    Both sides are counted per (key, business values, flag) and joined once.
+    Expected rows come from the classification: inserts and updates with flag 0 and, where the
+    history has a deletion flag, deletes with flag 1. Loaded rows are history rows at or after
+    the batch's least load time. Expected rows count +1 and loaded ones -1, so one grouping
+    by key, business values and flag leaves what the sides don't share.
     """
     bounds = batch_bounds(staging, spec.load_ts)
     key = list(spec.match_key)
+    keys = [col(k) for k in key]
     business = _business(staging, spec)
-    flag = spec.deleted_flag
-    if bounds.rows == 0 or bounds.first is None:
-        return history.sparkSession.createDataFrame([], ", ".join(f"{k} bigint" for k in key) + ", missing bigint, stray bigint")
+    flag = spec.deleted_flag if spec.has_flag(history) else None
+    if bounds.first is None:
+        none = F.lit(0).cast("bigint")
+        return history.limit(0).select(*keys, none.alias("missing"), none.alias("stray"))
     s = latest_per_key(staging, key, spec.load_ts, spec.technical)
     b = snapshot_before(history, staging, spec, bounds)
-    p = _pair_frame(s, b, key, business, flag if spec.has_flag(history) else None)
+    p = _pair_frame(s, b, key, business, flag)
     ins, inb, changed, fl = F.col("in_staging"), F.col("in_history"), F.col("_changed"), F.col("_flag")
     take_s = ins & (~inb | (fl == 1) | ((fl == 0) & changed))
-    take_b = ~ins & inb & (fl == 0)
-    keys = [col(k) for k in key]
+    take_b = (~ins & inb & (fl == 0)) if flag else F.lit(False)
+    values = [f"v{j}" for j in range(len(business))]
     expected = p.where(take_s | take_b).select(
         *keys,
-        *[F.when(take_s, F.col(f"s_c{j}")).otherwise(F.col(f"b_c{j}")).alias(f"v{j}") for j in range(len(business))],
-        F.when(take_s, F.lit(0)).otherwise(F.lit(1)).alias("f"),
+        *[F.when(take_s, F.col(f"s_c{j}")).otherwise(F.col(f"b_c{j}")).alias(v) for j, v in enumerate(values)],
+        F.when(take_s, F.lit(0)).otherwise(F.lit(1)).alias("f"), F.lit(1).alias("_n"),
     )
     first = ts_literal(bounds.first, history, spec.load_ts)
     loaded = history.where(col(spec.load_ts) >= first).select(
-        *keys, *[col(c).alias(f"v{j}") for j, c in enumerate(business)], (col(flag).cast("int") if spec.has_flag(history) else F.lit(0)).alias("f")
-    )
-    group = key + [f"v{j}" for j in range(len(business))] + ["f"]
-    e = expected.groupBy(*group).agg(F.count(F.lit(1)).alias("e_n"))
-    lo = loaded.groupBy(*group).agg(F.count(F.lit(1)).alias("l_n"))
-    lo = lo.select(*[F.col(g).alias(f"l_{g}") for g in group], "l_n")
-    cond = None
-    for g in group:
-        term = F.col(g).eqNullSafe(F.col(f"l_{g}"))
-        cond = term if cond is None else cond & term
-    j = e.join(lo, cond, "full")
-    en, ln = F.coalesce("e_n", F.lit(0)), F.coalesce("l_n", F.lit(0))
-    per_tuple = j.select(
-        *[F.coalesce(F.col(k), F.col(f"l_{k}")).alias(k) for k in key],
-        F.greatest(en - ln, F.lit(0)).alias("missing"),
-        F.greatest(ln - en, F.lit(0)).alias("stray"),
+        *keys, *[col(c).alias(v) for c, v in zip(business, values)],
+        (col(flag).cast("int") if flag else F.lit(0)).alias("f"), F.lit(-1).alias("_n"),
     )
-    return (
-        per_tuple.groupBy(*key)
-        .agg(F.sum("missing").cast("bigint").alias("missing"), F.sum("stray").cast("bigint").alias("stray"))
-        .where((F.col("missing") > 0) | (F.col("stray") > 0))
+    surplus = expected.unionByName(loaded).groupBy(*keys, *values, "f").agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return surplus.groupBy(*keys).agg(
+        F.sum(F.greatest(F.col("_n"), F.lit(0))).cast("bigint").alias("missing"),
+        F.sum(F.greatest(-F.col("_n"), F.lit(0))).cast("bigint").alias("stray"),
     )

@@ -69,11 +69,16 @@ DETAIL_COLUMNS = (
 
 @dataclass
 class LayerPair:
-    """A history table, its staging twin and their description."""
+    """A history table, its staging twin and their description.
+
+    ``statistics_table`` names the history in the session catalog when an audit run is to
+    refresh its column statistics before the checks.
+    """
 
     spec: TableSpec
     history: DataFrame
     staging: DataFrame
+    statistics_table: str | None = None
 
 
 @dataclass

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from strataudit.functions.sql import ident, text
 from strataudit.session import write_id
+from strataudit.sources.statistics import collect_statistics
 from strataudit.plans.audit import (
     DEFAULT_CHECKS,
     LayerPair,
@@ -123,6 +125,8 @@ def run_audit(spark: SparkSession, pairs: list, folder: str, env: str, run_id: s
             empty = spark.createDataFrame([(spec.schema, spec.table)], "schema_name string, table_name string")
             _write_table_part(empty.withColumn("is_empty", F.lit(True)), epath, env, run_id, spec.schema, spec.table)
             return
+        if pair.statistics_table:
+            collect_statistics(spark, pair.statistics_table)
         general, detail, cached = table_reports(pair, chosen, buckets)
         for c in cached:
             c.persist()
@@ -153,7 +157,29 @@ def read_table_report(spark: SparkSession, folder: str, env: str, run_id: str, s
     return _latest_write(df, TABLE_PARTITIONS).select(*st.names)
 
 
+def read_detail(spark: SparkSession, folder: str, env: str, run_id: str, checks=DEFAULT_CHECKS) -> DataFrame:
+    """Detail report rows that ``run_audit`` wrote for one run."""
+    return read_table_report(spark, f"{folder}/detail", env, run_id, detail_schema(checks))
+
+
+def compare_runs(spark: SparkSession, folder: str, env: str, earlier: str, later: str, checks=DEFAULT_CHECKS) -> DataFrame:
+    """General report values that differ between two runs kept in a report folder.
+
+    One row per table and changed column: schema_name, table_name, measure, earlier_value,
+    later_value, as text. NULL differs from every value but NULL, and a table that only one
+    run reports has NULL on the other side.
+    """
+    def values(run_id: str, name: str) -> DataFrame:
+        report = read_table_report(spark, f"{folder}/general", env, run_id, general_schema(checks))
+        measures = ", ".join(f"named_struct('measure', {text(c)}, '{name}', CAST({ident(c)} AS STRING))" for c in report.columns[2:])
+        return report.selectExpr("schema_name", "table_name", f"inline(array({measures}))")
+
+    both = values(earlier, "earlier_value").join(
+        values(later, "later_value"), ["schema_name", "table_name", "measure"], "full")
+    return both.where("NOT (earlier_value <=> later_value)")
+
+
 __all__ = [
-    "LayerPair", "detail_schema", "general_schema", "read_report", "read_table_report",
+    "LayerPair", "compare_runs", "detail_schema", "general_schema", "read_detail", "read_report", "read_table_report",
     "run_audit", "write_report", "written_tables",
 ]

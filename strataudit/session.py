@@ -41,29 +41,41 @@ def write_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop path object and its file system."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its commit marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(marker)
+    marker, files = _file_system(spark, path.rstrip("/") + "/_SUCCESS")
+    return files.exists(marker)
 
 
 def write_once(df: DataFrame, path: str, format: str = "parquet") -> None:
     """Write ``df`` to its own folder unless an earlier attempt already committed it.
 
-    A replayed micro-batch or restarted job calls this again with the same folder; the
-    committed folder is kept as it is, and an uncommitted attempt's leftovers are hidden
-    from readers, so nothing needs deleting.
+    A replayed micro-batch or restarted job calls this again with the same folder. Each
+    attempt writes beside it, in a folder whose leading underscore hides it from readers,
+    and is renamed when complete. An attempt that stopped half-way is therefore never read.
     """
-    if not committed(df.sparkSession, path):
-        df.write.mode("append").format(format).save(path)
+    spark = df.sparkSession
+    if committed(spark, path):
+        return
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempt-{uuid.uuid4().hex[:12]}"
+    df.write.format(format).save(attempt)
+    source, files = _file_system(spark, attempt)
+    target, _ = _file_system(spark, path)
+    if not files.rename(source, target):
+        raise OSError(f"could not move the finished write {attempt} to {path}")
 
 
 def delete_at_exit(spark: SparkSession, path: str) -> None:
     """Have the session remove a finished intermediate folder of its own when it ends."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    folder, files = _file_system(spark, path)
+    files.deleteOnExit(folder)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
