@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataudit.functions.text import col
 from strataudit.llm import contamination, lines, mixing, near_copies, quality
 from strataudit.llm.jobs import table
 from strataudit.session import materialize
@@ -17,7 +18,7 @@ from strataudit.session import materialize
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train(docs, table(spark, folder, "labels"))
-    return quality.with_quality(docs, model, name="_score").where(F.col("_score") >= 0.5).drop("_score")
+    return docs.where(quality.quality_score(docs, model) >= 0.5)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,14 +30,14 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the least id."""
     groups = near_copies.near_copies(docs, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*map(col, docs.columns))
 
 
 def unseen_in_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
     found = contamination.benchmark_matches(docs, table(spark, folder, "benchmark"))
     hit = found.where(contamination.contaminated(F.col("hits"), F.col("n_words"))).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(hit, "doc_id", "left_anti").select(*map(col, docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,6 +31,15 @@ def held_out(row_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(row_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def numbered(docs: DataFrame, *used: str) -> tuple[DataFrame, list[str]]:
+    """The table with its columns named by place, so that none clashes with an operator's own.
+
+    Also returns the new names of the columns that are `used`.
+    """
+    places = {name.lower(): f"column {at}" for at, name in enumerate(docs.columns)}
+    return docs.toDF(*places.values()), [places[name.lower()] for name in used]
+
+
 def renamed(docs: DataFrame, **names: str) -> DataFrame:
     """Only the named columns, under fixed names, whatever else the table holds."""
     return docs.select(*[F.col(f"`{source}`").alias(name) for name, source in names.items()])

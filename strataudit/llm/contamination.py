@@ -24,7 +24,10 @@ FOUND = "array<struct<first:long,last:long>>"
 
 
 class Windows:
-    """All windows of benchmark items: `size` consecutive words, or a whole shorter item."""
+    """The distinct windows of benchmark items: `size` consecutive words, or a whole shorter item.
+
+    For each length: the hashed heads of the windows, the windows in order, and their items.
+    """
 
     def __init__(self, names: list[str], texts: list[str | None], size: int):
         self.names = np.array(names, object)
@@ -39,7 +42,9 @@ class Windows:
         for length in starts:
             at = np.concatenate(starts[length])
             heads = np.sort(grams(words, min(HEAD, length))[at])
-            self.by_length.append((length, heads, _sortable(words, at, length), np.concatenate(owners[length])))
+            runs, which = np.unique(_sortable(words, at, length), return_inverse=True)
+            run, item = np.divmod(np.unique(which * len(names) + np.concatenate(owners[length])), len(names))
+            self.by_length.append((length, heads, runs, np.searchsorted(run, np.arange(len(runs) + 1)), item))
 
 
 def _sortable(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -48,9 +53,14 @@ def _sortable(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return np.ascontiguousarray(runs).view(f"S{8 * length}").ravel()
 
 
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All whole numbers of the ranges that begin at `firsts` and hold `counts` of them."""
+    return np.arange(counts.sum()) + np.repeat(firsts - np.cumsum(counts) + counts, counts)
+
+
 def occurrences(words: np.ndarray, begins: np.ndarray, length: int, heads: np.ndarray,
                 windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All places of equally long windows within texts: numbers of windows and first words."""
+    """All places of equally long, distinct windows in texts: numbers of windows and first words."""
     starting = grams(words, min(HEAD, length))
     near = np.minimum(np.searchsorted(heads, starting), len(heads) - 1)
     starts = np.flatnonzero(heads[near] == starting)
@@ -58,9 +68,7 @@ def occurrences(words: np.ndarray, begins: np.ndarray, length: int, heads: np.nd
     suffixes = _sortable(words, starts, length)
     order = np.argsort(suffixes, kind="stable")
     first, last = (np.searchsorted(suffixes, windows, side, sorter=order) for side in ("left", "right"))
-    count = last - first
-    which = np.repeat(np.arange(len(windows)), count)
-    return which, starts[order[np.arange(len(which)) + np.repeat(first - np.cumsum(count) + count, count)]]
+    return np.repeat(np.arange(len(windows)), last - first), starts[order[_ranges(first, last - first)]]
 
 
 def _marked(batch: pa.RecordBatch, windows: Windows, keep_text: bool) -> pa.RecordBatch:
@@ -68,11 +76,14 @@ def _marked(batch: pa.RecordBatch, windows: Windows, keep_text: bool) -> pa.Reco
     words, begins = text_words(batch["text"], ALPHANUMERIC)
     steps = np.zeros(len(words) + 1, np.int64)
     pairs = [np.zeros((2, 0), np.int64)]
-    for length, heads, sought, owners in windows.by_length:
+    for length, heads, sought, firsts, items_of in windows.by_length:
         which, at = occurrences(words, begins, length, heads, sought)
         np.add.at(steps, at, 1)
         np.add.at(steps, at + length, -1)
-        pairs.append(np.stack([np.searchsorted(begins, at, "right") - 1, owners[which]]))
+        # A text that repeats a window asks for its items once.
+        doc, run = np.divmod(np.unique((np.searchsorted(begins, at, "right") - 1) * len(sought) + which), len(sought))
+        counts = firsts[run + 1] - firsts[run]
+        pairs.append(np.stack([np.repeat(doc, counts), items_of[_ranges(firsts[run], counts)]]))
     pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
     hits, items = batch["hits"].to_pylist(), batch["items"].to_pylist()
     for doc, runs in enumerate(hits):

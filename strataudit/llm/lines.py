@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strataudit.llm.columns import WHITE_SPACE, ascii_lower, row_key
+from strataudit.llm.columns import WHITE_SPACE, ascii_lower, numbered, row_key
 from strataudit.session import materialize
 
 WORD_BITS = 64
@@ -60,6 +60,8 @@ def without_frequent_lines(docs: DataFrame, text: str = "text", id: str = "doc_i
     before dropping. Existing columns of these two names are replaced.
     """
     docs = docs.drop("n_lines", "n_dropped")
+    names = docs.columns
+    docs, (text, id) = numbered(docs, text, id)
     frequent = materialize(frequent_lines(docs, text, id, min_docs, min_chars), "frequent-lines")
     bitmaps = keep_bitmaps(docs, frequent, text, id, min_chars).withColumnRenamed("doc", "_doc")
     marked = docs.withColumn("_key", row_key(id, text)).join(bitmaps, F.col("_key") == F.col("_doc"), "left")
@@ -74,6 +76,6 @@ def without_frequent_lines(docs: DataFrame, text: str = "text", id: str = "doc_i
     split = split.withColumn("_bits", F.when(F.col("keep").isNotNull(), dense))
     kept = F.when(F.col("_bits").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays))
     result = split.withColumn("_kept", kept)
-    columns = [F.array_join("_kept", "\n").alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns]
+    columns = [(F.array_join("_kept", "\n") if c == text else F.col(f"`{c}`")).alias(name) for c, name in zip(docs.columns, names)]
     return result.select(*columns, F.size("_lines").cast("long").alias("n_lines"),
                          (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"))

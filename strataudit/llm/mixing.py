@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strataudit.llm.columns import numbered
 from strataudit.session import materialize
 
-CELLS = 1024
+#: A shard holds one cell of a source or more, so this many tasks can share the largest source.
+CELLS = 1 << 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
@@ -78,6 +80,8 @@ def mixed(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
     The result depends on the data and `seed` only.
     """
     docs = docs.drop("size", "source_size", "target", "taken")
+    names = docs.columns
+    docs, (id, text, source) = numbered(docs, id, text, source)
     words = F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     draw = F.xxhash64(F.lit(seed), F.col(f"`{id}`"))
     sized = docs.withColumn("size", words).withColumn("_draw", draw).withColumn("_cell", F.pmod("_draw", F.lit(CELLS)))
@@ -107,4 +111,4 @@ def mixed(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
     upto = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     taken = _taken_before(F.col("_upto"), block) - _taken_before(F.col("_upto") - F.col("size"), block)
     return dealt.withColumn("_upto", upto).withColumn("taken", taken.cast("long")).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "size", "source_size", "target", "taken")
+        *[F.col(f"`{c}`").alias(name) for c, name in zip(docs.columns, names)], "size", "source_size", "target", "taken")

@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataudit.llm.hashing import SPACED, distinct, grams, hashed_words, text_slices
@@ -156,12 +156,17 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     return fit(features, rows["label"].to_numpy(float))
 
 
-def with_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", name: str = "score") -> DataFrame:
-    """Add a score from 0 to 1 to every document; null texts count as empty. Replaces column `name`."""
+def quality_score(docs: DataFrame, model: AdditiveModel, text: str = "text") -> Column:
+    """The score of each document, from 0 to 1; null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(shared.value.scores(text_features(pa.array(texts, pa.string()))))
 
-    return docs.withColumn(name, score(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))))
+    return score(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")))
+
+
+def with_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", name: str = "score") -> DataFrame:
+    """Add the score as column `name`, which replaces an existing one."""
+    return docs.withColumn(name, quality_score(docs, model, text))

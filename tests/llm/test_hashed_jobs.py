@@ -198,3 +198,9 @@ def test_pruned_search_equals_full_search():
     full[np.arange(40), np.arange(40)] = np.iinfo(np.int64).min
     order = np.lexsort((np.broadcast_to(ids, full.shape), -full.astype(float)), axis=1)[:, :5]
     assert (names == order).all() and (scores == np.take_along_axis(full, order, 1)).all()
+
+
+def test_benchmark_and_text_that_repeat_one_word(spark):
+    rows = spark.createDataFrame([(1, "word " * 40_000)], "id long, text string")
+    found = jobs.contamination.benchmark_matches(rows, rows, id="id", item_id="id").collect()
+    assert [(r.hits[0].first, r.hits[0].last, r["items"]) for r in found] == [(0, 39_999, ["1"])]
