@@ -123,16 +123,24 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[first], np.diff(np.r_[first, len(ordered)])
 
 
-def range_cuts(ordered: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each of `buckets` equal ranges of hashes begins in an ascending array, and its end."""
-    firsts = np.array([(n << 64) // buckets for n in range(buckets)], np.uint64)
-    return np.r_[np.searchsorted(ordered, firsts), len(ordered)]
+def ranges(ordered: np.ndarray, buckets: int) -> np.ndarray:
+    """In which of `buckets` equal ranges each hash lies; ascending like the hashes."""
+    return ((ordered >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def by_range(ordered: np.ndarray, buckets: int, *columns: np.ndarray) -> list[pa.Array]:
-    """Cut an ascending array of hashes, and arrays beside it, into one binary value per bucket."""
-    cuts = range_cuts(ordered, buckets)
-    return [pa.array([array[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for array in (ordered, *columns)]
+def by_range(buckets: int, *groups: tuple[np.ndarray, ...]) -> tuple[np.ndarray, list[pa.Array]]:
+    """Cut ascending hashes, each group with arrays beside them, into one binary value per range.
+
+    Returns the ranges that hold any hash and their values, one column per array. Ranges without
+    hashes get no row, so that rows never outnumber the hashes, however many ranges there are.
+    """
+    within = [ranges(ordered, buckets) for ordered, *_ in groups]
+    held = np.unique(np.concatenate([of[np.flatnonzero(np.diff(of, prepend=-1))] for of in within]))
+    columns = []
+    for of, group in zip(within, groups):
+        cuts = np.r_[np.searchsorted(of, held), len(of)]
+        columns += [pa.array([array[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for array in group]
+    return held, columns
 
 
 def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:

@@ -9,13 +9,14 @@ that its texts can reach, and one pass from left to right adds up the weights.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataudit.llm.hashing import SPACED, by_range, distinct, mixed, range_cuts, text_words
+from strataudit.llm.hashing import SPACED, by_range, distinct, mixed, ranges, text_words
 
 BLOCK_BYTES = 32_000_000
 BEGIN, END = np.uint64(1), np.uint64(2)
@@ -41,17 +42,18 @@ class Tokens:
 
 def _asked(buckets: int):
     def asked(block: pa.Table) -> pa.Table:
-        """A block's distinct words and pairs with its training counts, one row per bucket."""
+        """A block's distinct words and pairs with its training counts, one row per bucket that has any."""
         tokens = Tokens(block["text"])
         learns = np.repeat(~block["held_out"].to_numpy(), np.diff(tokens.begins))
-        columns = []
+        groups = []
         for values in (tokens.words, tokens.pairs):
             known = distinct(values)[0]
             seen, times = distinct(values[learns])
             counts = np.zeros(len(known), np.uint32)
             counts[np.searchsorted(known, seen)] = times
-            columns += by_range(known, buckets, counts)
-        return pa.table([pa.array(range(buckets), pa.int64()), pa.repeat(block["block"][0], buckets), *columns],
+            groups.append((known, counts))
+        held, columns = by_range(buckets, *groups)
+        return pa.table([pa.array(held), pa.repeat(block["block"][0], len(held)), *columns],
                         names=["bucket", "block", "words", "word_counts", "pairs", "pair_counts"])
 
     return asked
@@ -59,7 +61,7 @@ def _asked(buckets: int):
 
 def _answered(bucket: pa.Table) -> pa.Table:
     """Training counts over all blocks, in the order in which each block asked."""
-    answers, known_words, tokens = [], 0, 0
+    answers = []
     for kind in ("word", "pair"):
         hashes = [np.frombuffer(b.as_buffer(), np.uint64) for b in bucket[f"{kind}s"]]
         counts = np.concatenate([np.frombuffer(b.as_buffer(), np.uint32) for b in bucket[f"{kind}_counts"]])
@@ -67,32 +69,37 @@ def _answered(bucket: pa.Table) -> pa.Table:
         order = np.argsort(flat)
         known, times = distinct(flat)
         totals = np.add.reduceat(counts[order].astype(np.int64), np.cumsum(times) - times) if len(flat) else np.zeros(0, np.int64)
-        if kind == "word":
-            known_words, tokens = np.count_nonzero(totals), int(totals.sum())
         answers.append(pa.array([totals[np.searchsorted(known, h)].astype(np.uint32 if totals.max(initial=0) < 2**32 else np.int64).tobytes()
                                  for h in hashes], pa.binary()))
-    return pa.table([bucket["block"], bucket["bucket"], *answers, pa.repeat(known_words, len(bucket)), pa.repeat(tokens, len(bucket))],
-                    names=["block", "bucket", "word_totals", "pair_totals", "vocabulary", "tokens"])
+    return pa.table([bucket["block"], bucket["bucket"], *answers], names=["block", "bucket", "word_totals", "pair_totals"])
 
 
-def _totals(answers: pa.Table, column: str, asked: np.ndarray) -> np.ndarray:
+def _totals(answers: pa.Table, column: str, asked: np.ndarray, buckets: int) -> np.ndarray:
     """The answers of all buckets for a block's distinct hashes, as one array of counts."""
-    cuts = np.diff(range_cuts(asked, len(answers)))
+    within, held = ranges(asked, buckets), answers["bucket"].to_numpy()
+    sizes = np.searchsorted(within, held, "right") - np.searchsorted(within, held)
     parts = [np.frombuffer(b.as_buffer(), np.uint32 if len(b.as_buffer()) == 4 * n else np.int64)
-             for b, n in zip(answers[column], cuts)]
+             for b, n in zip(answers[column], sizes)]
     return np.concatenate(parts).astype(np.float64)
 
 
-def _scored(backoff: float):
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct tokens of each batch of texts and how often they occur."""
+    for batch in batches:
+        if len(batch):
+            known, counts = distinct(Tokens(batch["text"]).words)
+            yield pa.record_batch([pa.array(known.view(np.int64)), pa.array(counts)], names=["word", "n"])
+
+
+def _scored(backoff: float, buckets: int, vocabulary: int, trained: int):
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
         tokens = Tokens(block["text"])
         words, pairs = distinct(tokens.words)[0], distinct(tokens.pairs)[0]
-        word_totals = _totals(answers, "word_totals", words)
+        word_totals = _totals(answers, "word_totals", words, buckets)
         seen = word_totals[np.searchsorted(words, tokens.words)]
-        arcs = _totals(answers, "pair_totals", pairs)[np.searchsorted(pairs, tokens.pairs)]
-        trained = sum(answers["tokens"].to_pylist())
-        single = (seen + 1) / (trained + sum(answers["vocabulary"].to_pylist()) + 1)
+        arcs = _totals(answers, "pair_totals", pairs, buckets)[np.searchsorted(pairs, tokens.pairs)]
+        single = (seen + 1) / (trained + vocabulary + 1)
         # A state has been left as often as its word was seen; texts begin as often as they end.
         state = np.r_[0.0, seen[:-1]]
         state[tokens.begins[:-1]] = word_totals[np.searchsorted(words, END)]
@@ -121,10 +128,12 @@ def language_model_scores(docs: DataFrame, held_out: Column, id: str = "doc_id",
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(size / block_bytes))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+    counted = texts.where(~F.col("held_out")).select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    vocabulary, trained = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     asked = texts.groupBy("block").applyInArrow(_asked(blocks), f"bucket long, block long, {COUNTS}")
     answered = asked.groupBy("bucket").applyInArrow(
-        _answered, "block long, bucket long, word_totals binary, pair_totals binary, vocabulary long, tokens long")
+        _answered, "block long, bucket long, word_totals binary, pair_totals binary")
     kind = docs.schema[id].dataType.simpleString()
     schema = f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scores = texts.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(_scored(backoff), schema)
+    scores = texts.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(_scored(backoff, blocks, vocabulary, trained), schema)
     return scores.withColumnRenamed("id", id)

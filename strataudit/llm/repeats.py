@@ -7,6 +7,7 @@ one anchor lie in one stretch of text. Equal stretches settle all their strings
 an anchor stands in different stretches are its single strings put in order.
 
 Blocks of texts send sorted arrays to buckets, which are ranges of fingerprints, and get back flags.
+Only buckets that a block has strings for get a message, so messages grow no faster than the texts.
 A passage that every document holds counts once per block.
 """
 
@@ -90,10 +91,10 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     return first, last, grams[at], mixed(whole + mixed(shape + np.uint64(1)))
 
 
-def _sent(values: np.ndarray, buckets: int) -> list[pa.Array]:
+def _sent(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values with how often each occurs in the block, at most twice."""
     known, counts = distinct(values)
-    return by_range(known, buckets, np.minimum(counts, 2).astype(np.uint8))
+    return known, np.minimum(counts, 2).astype(np.uint8)
 
 
 def _neighbours(blocks: list[int], hashes: pa.ChunkedArray, counts: pa.ChunkedArray) -> list[bytes]:
@@ -115,8 +116,8 @@ def _ask_stretches(size: int, buckets: int):
         anchors, stretches = strings.anchors[order], strings.stretches[order]
         known, counts = distinct(anchors)
         lowest, highest = stretches[np.cumsum(counts) - counts], stretches[np.cumsum(counts) - 1]
-        return pa.table([pa.array(range(buckets), pa.int64()), pa.repeat(block["block"][0], buckets), *_sent(stretches, buckets),
-                         *by_range(known, buckets, lowest, highest)],
+        held, sent = by_range(buckets, _sent(stretches), (known, lowest, highest))
+        return pa.table([pa.array(held), pa.repeat(block["block"][0], len(held)), *sent],
                         names=["bucket", "block", "hashes", "counts", "anchors", "lowest", "highest"])
 
     return ask
@@ -151,8 +152,8 @@ def _ask_strings(size: int, buckets: int, keep_first: bool):
         known = (flags | ASKED * (various & ((flags & REPEATED == 0) | (flags & FIRST > 0) | keep_first))).astype(np.uint8)
         asked = known[np.searchsorted(strings.stretches[each], strings.stretches)] & ASKED > 0
         number = block["block"][0].as_py()
-        hashes, counts = _sent(strings.fingerprints(strings.starts(asked)), buckets)
-        return pa.table({"bucket": [*range(buckets), -1 - number], "block": [number] * (buckets + 1),
+        held, (hashes, counts) = by_range(buckets, _sent(strings.fingerprints(strings.starts(asked))))
+        return pa.table({"bucket": [*held, -1 - number], "block": [number] * (len(held) + 1),
                          "hashes": pa.array([*hashes.to_pylist(), known.tobytes()], pa.binary()),
                          "counts": pa.array([*counts.to_pylist(), b""], pa.binary())})
 

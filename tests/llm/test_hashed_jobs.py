@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from strataudit.llm import jobs, near_copies, nearest, repeats
+from strataudit.llm import hashing, jobs, near_copies, nearest, repeats
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -204,3 +204,12 @@ def test_benchmark_and_text_that_repeat_one_word(spark):
     rows = spark.createDataFrame([(1, "word " * 40_000)], "id long, text string")
     found = jobs.contamination.benchmark_matches(rows, rows, id="id", item_id="id").collect()
     assert [(r.hits[0].first, r.hits[0].last, r["items"]) for r in found] == [(0, 39_999, ["1"])]
+
+
+def test_messages_never_outnumber_hashes():
+    few = np.sort(np.random.default_rng(2).integers(0, 2**64, 50, dtype=np.uint64))
+    held, (hashes, places, others) = hashing.by_range(10**9, (few, np.arange(50)), (few[:9],))
+    assert len(held) == len(hashes) == len(others) <= 50 and (np.diff(held) > 0).all()
+    assert b"".join(hashes.to_pylist()) == few.tobytes() and b"".join(others.to_pylist()) == few[:9].tobytes()
+    assert b"".join(places.to_pylist()) == np.arange(50).tobytes()
+    assert len(hashing.by_range(4, (few[:0],))[0]) == 0
