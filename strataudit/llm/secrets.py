@@ -111,16 +111,16 @@ def secret_scan(docs: DataFrame, ratios: list[float] | None = None, text: str =
     """Add `secrets`: all spans of a text as (start, rank, kind, end), by start, then kind.
 
     Kinds are those of `PATTERNS`, then `random`: tokens of 16 or more letters, digits and signs
-    that hold a digit and whose log-likelihood ratio is at least `evidence`. `ratios` is a table
-    from `log_ratios`; by default it is trained on samples of these documents. A null text has no
-    spans. An existing column `secrets` is replaced.
+    whose log-likelihood ratio is at least `evidence`. `ratios` is a table from `log_ratios`; by
+    default it is trained on samples of these documents. A null text has no spans. An existing
+    column `secrets` is replaced.
     """
     docs = docs.drop("secrets")
     ratios = ratios or log_ratios(character_pairs(labelled_samples(docs, text)))
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     kinds = [pattern_spans(content, kind, rank, pattern, group, least)
              for rank, (kind, pattern, group, least) in enumerate(PATTERNS)]
-    odd = lambda token: F.regexp_like(token, F.lit("[0-9]")) & (randomness(token, ratios) >= evidence)
+    odd = lambda token: randomness(token, ratios) >= evidence
     kinds.append(pattern_spans(content, "random", len(PATTERNS), TOKEN, keep=odd))
     return docs.withColumn("secrets", F.array_sort(reduce(F.concat, kinds)))
 

@@ -108,3 +108,15 @@ def test_random_strings_stand_out(spark):
     docs = spark.createDataFrame([(1, f"see {plain[0]} and {random[0]}{random[2]} now")], "doc_id long, text string")
     (found,) = secrets.secret_scan(docs, ratios).collect()
     assert [(s.kind, s.start) for s in found.secrets] == [("random", 31)]
+
+
+def test_random_keys_without_digits_stand_out(spark):
+    # Made up for the test: random letters, not real credentials.
+    keys = ["qXkVzTbWmRjYpLwH", "zKqWvXjRtGbYxMpF", "wQzJxVkTfYhRbNcL"]
+    plain = ["internationalisation", "customer_account_name", "getMonthlyReportName"]
+    samples = spark.createDataFrame([(True, a + b) for a in keys for b in keys] * 20 + [(False, p) for p in plain] * 50,
+                                    "random boolean, value string")
+    ratios = secrets.log_ratios(secrets.character_pairs(samples))
+    docs = spark.createDataFrame([(1, f"{plain[0]} {keys[0]} {plain[1]} {plain[2]}")], "doc_id long, text string")
+    (found,) = secrets.secret_scan(docs, ratios).collect()
+    assert [(s.kind, s.start, s.end) for s in found.secrets] == [("random", 21, 37)]
