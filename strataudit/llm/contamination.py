@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from strataudit.llm.hashing import ALPHANUMERIC, grams, text_words
 
@@ -91,7 +92,8 @@ def _marked(batch: pa.RecordBatch, windows: Windows, keep_text: bool) -> pa.Reco
             steps[begins[doc] + run["first"]] += 1
             steps[begins[doc] + run["last"] + 1] -= 1
     for doc, item in pairs.T:
-        items[doc].append(windows.names[item])
+        if windows.names[item] is not None:
+            items[doc].append(windows.names[item])
     inside = np.cumsum(steps) > 0
     touched = np.unique(np.searchsorted(begins, np.flatnonzero(inside), "right") - 1)
     for doc in touched:
@@ -112,15 +114,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id",
     windows, from 0) and `items`, the ids of the items found, as sorted distinct strings. Words
     are runs of letters, digits and non-ASCII characters, without regard to the case of A-Z. A
     null or empty text has no words. An item of fewer than `size` words is one window; items
-    without words or id never match. Benchmarks beyond `SLICE_BYTES` are searched in slices,
+    without words never match. Windows of items without an id are hits too, only `items` can't
+    name them. Benchmarks beyond `SLICE_BYTES` are searched in slices,
     one after the other, so neither the driver nor a task ever holds more.
     """
-    items = benchmark.select(F.col(f"`{item_id}`").cast("string").alias("item"), F.col(f"`{item_text}`").alias("text")).dropna()
+    items = benchmark.select(F.col(f"`{item_id}`").cast("string").alias("item"), F.col(f"`{item_text}`").alias("text")).dropna(subset=["text"])
     weight = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     slices = max(1, math.ceil(weight / SLICE_BYTES))
     found = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.array().cast(FOUND).alias("hits"), F.array().cast("array<string>").alias("items"))
-    schema = f"id {docs.schema[id].dataType.simpleString()}, text string, n_words long, hits {FOUND}, items array<string>"
+    schema = StructType([StructField("id", docs.schema[id].dataType), *StructType.fromDDL(f"text string, n_words long, hits {FOUND}, items array<string>")])
     for n in range(slices):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == n).collect()
         shared = docs.sparkSession.sparkContext.broadcast(Windows([r.item for r in part], [r.text for r in part], size))

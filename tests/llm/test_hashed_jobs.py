@@ -40,15 +40,15 @@ def test_benchmark_overlap(spark, with_benchmark, texts):
     windows = defaultdict(set)
     for item, text in spark.read.parquet(f"{with_benchmark}/benchmark.parquet").select("item_id", "text").collect():
         words = plain(text or "")
-        for at in range(max(len(words) - 13, 0) + 1 if words and item is not None else 0):
-            windows[tuple(words[at : at + 13])].add(str(item))
+        for at in range(max(len(words) - 13, 0) + 1 if words else 0):
+            windows[tuple(words[at : at + 13])].update([] if item is None else [str(item)])
     lengths = {len(w) for w in windows}
     expected = Counter()
     for doc, text, _ in texts:
         words, hit, items = plain(text), set(), set()
         for n in lengths:
             for at in range(len(words) - n + 1):
-                if found := windows.get(tuple(words[at : at + n])):
+                if (found := windows.get(tuple(words[at : at + n]))) is not None:
                     hit.update(range(at, at + n))
                     items |= found
         joined = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
@@ -213,3 +213,10 @@ def test_messages_never_outnumber_hashes():
     assert b"".join(hashes.to_pylist()) == few.tobytes() and b"".join(others.to_pylist()) == few[:9].tobytes()
     assert b"".join(places.to_pylist()) == np.arange(50).tobytes()
     assert len(hashing.by_range(4, (few[:0],))[0]) == 0
+
+
+def test_benchmark_items_without_an_id_are_hits(spark):
+    docs = spark.createDataFrame([(1, "x a b c y"), (2, "x y")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "a b c"), (7, None)], "item_id long, text string")
+    found = jobs.contamination.benchmark_matches(docs, items).orderBy("doc_id").collect()
+    assert [([tuple(h) for h in r.hits], r["items"]) for r in found] == [([(1, 3)], []), ([], [])]
