@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataudit.functions.text import col
 from strataudit.llm import contamination, lines, mixing, near_copies, quality
+from strataudit.llm.columns import numbered
 from strataudit.llm.jobs import table
 from strataudit.session import materialize
 
@@ -28,16 +28,26 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the least id."""
-    groups = near_copies.near_copies(docs, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*map(col, docs.columns))
+    """Keep one row of each group of near copies: the one with the least id, or any if none has an id."""
+    names = docs.columns
+    docs, (doc_id, text) = numbered(docs, "doc_id", "text")
+    # Ids may be missing or repeated, so rows get numbers; written once, they stay the same in every later read.
+    docs = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_copies.near_copies(docs, id="row", text=text, percent=80)
+    ids = docs.select("row", F.col(f"`{doc_id}`").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(ids, "row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    return docs.join(first, "row", "left_semi").drop("row").toDF(*names)
 
 
 def unseen_in_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
-    found = contamination.benchmark_matches(docs, table(spark, folder, "benchmark"))
-    hit = found.where(contamination.contaminated(F.col("hits"), F.col("n_words"))).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*map(col, docs.columns))
+    names = docs.columns
+    docs, (text,) = numbered(docs, "text")
+    # Whole rows pass through the search, so each is judged by its own text, whatever its id.
+    rows = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
+    found = contamination.benchmark_matches(rows, table(spark, folder, "benchmark"), id="row")
+    return found.where(~contamination.contaminated(F.col("hits"), F.col("n_words"))).select("row.*").toDF(*names)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

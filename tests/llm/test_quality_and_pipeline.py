@@ -1,5 +1,7 @@
 """The quality classifier on held-out labels, and the stages of the pipeline on odd rows."""
 
+from collections import Counter
+
 import numpy as np
 
 import corpus_pipeline
@@ -29,6 +31,18 @@ def test_stages_on_odd_rows(spark, odd_documents, no_documents, folder_of):
         assert "taken" in stage_names(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
 
 
+def test_stages_judge_rows_without_or_with_equal_ids(spark, folder_of):
+    folder = folder_of(benchmark=spark.createDataFrame([(1, "a b c d")], "item_id long, text string"))
+    texts = [(None, "x a b c d"), (None, "one two three"), (None, "one two three"), (5, "four five"), (5, "a b c d"),
+             (9, "six seven"), (3, "six seven"), (None, "six seven"), (8, None), (8, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    clean = corpus_pipeline.unseen_in_benchmark(spark, docs, folder)
+    assert Counter(map(tuple, clean.collect())) == Counter(t for t in texts if "a b c d" not in (t[1] or ""))
+    first = corpus_pipeline.first_copies(spark, docs, folder)
+    assert Counter(map(tuple, first.collect())) == Counter(
+        [(None, "x a b c d"), (None, "one two three"), (5, "four five"), (5, "a b c d"), (3, "six seven"), (8, None), (8, None)])
+
+
 def stage_names(table):
     table.collect()
     return table.columns
