@@ -20,15 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, also registered for ``checkpoint()``."""
     sc = spark.sparkContext
-    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        d = tempfile.mkdtemp(prefix="strataudit-")
-        spark.conf.set("spark.checkpoint.dir", d)
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(d)
-    return d
+        if not named and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="strataudit-"))
+    return named or sc.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -78,15 +75,15 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     files.deleteOnExit(folder)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute ``df`` once into a new Parquet table in the shared folder and read it back.
 
     This cuts the lineage (the result no longer depends on the tables it was derived
     from, even if they change or an executor is lost) at the cost of one write, where
     ``checkpoint()`` on an uncached frame would compute it twice. The table lasts as long as
-    the session.
+    the session. ``options`` are those of the Parquet writer, such as ``compression``.
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
