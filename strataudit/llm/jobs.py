@@ -6,12 +6,17 @@ Each takes the session and the folder. Tables read: `documents` (doc_id, text, s
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataudit.llm import contamination, language_model, licenses, lines, mixing, nearest, quality, repeats, secrets
+from strataudit.llm import (
+    contamination, divergence, language_model, licenses, lines, mixing, nearest, quality, repeats, search, secrets, token_files,
+)
 from strataudit.llm import near_copies as copies
 from strataudit.llm.columns import held_out
+from strataudit.session import new_folder
 from strataudit.sources.layer import read_table
 
 
@@ -90,3 +95,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that occur twice or more."""
     cut = repeats.without_repeats(table(spark, folder, "documents"), size=200, keep_first=False)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search.ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)
+
+
+def token_positions(spark: SparkSession, folder: str, tokenizer: str | None = None, out: str | None = None) -> DataFrame:
+    """Where the token ids of each document lie in the token files written to `out`, and their checksum.
+
+    `tokenizer` is a file of the tokenizers library, by default the byte-level one in the folder
+    that the environment variable TOKENIZER_DIR names. `out` is a new folder, by default one under
+    the shared folder.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    out = out or new_folder(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), out, tokenizer, end=2)
+    return token_files.read_tokens(spark, out).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and by which terms."""
+    return divergence.source_divergence(table(spark, folder, "documents"), min_docs=30, top_terms=50)
