@@ -52,12 +52,22 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair once, with the sum of its values."""
+    pairs, values = np.concatenate([p for p, _ in parts], axis=1), np.concatenate([v for _, v in parts])
+    order = np.lexsort(pairs)
+    pairs, values = pairs[:, order], values[order]
+    new = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)])
+    return pairs[:, new], np.add.reduceat(values, new)
+
+
 def _tree_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Corrections of each pair of sources, summed over a tree of term rows.
 
     The rows come in order, so those that share a node are neighbours, and the tree is built level
     by level: `along` marks rows that still follow the path of the row before.
     """
+    sums: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in filter(len, batches):
         path, times = batch["path"], batch["times"].to_numpy()
         ends = path.offsets.to_numpy()
@@ -79,10 +89,17 @@ def _tree_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 change = (np.abs(share[node] - share[above]) - np.abs(share[node] - none[above])
                           - np.abs(none[node] - share[above]) + np.abs(none[node] - none[above])) * passing[a : a + step, None]
                 pairs = np.stack([source[above], np.broadcast_to(source[node], above.shape)]).reshape(2, -1)
-                order = np.lexsort(pairs)
-                pairs, change = pairs[:, order], change.reshape(-1)[order]
-                new = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)])
-                yield pa.record_batch([*map(pa.array, pairs[:, new]), pa.array(np.add.reduceat(change, new))], names=["a", "b", "value"])
+                sums.append(_summed([(pairs, change.reshape(-1))]))
+                if len(sums) > 1 and sum(len(v) for _, v in sums) > MOST_PAIRS:
+                    sums = [_summed(sums)]
+                    if len(sums[0][1]) > MOST_PAIRS // 2:
+                        yield _pair_batch(*sums.pop())
+    if sums:
+        yield _pair_batch(*_summed(sums))
+
+
+def _pair_batch(pairs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([*map(pa.array, pairs), pa.array(values)], names=["a", "b", "value"])
 
 
 def _share(count: Column | int, words: str = "words", terms: str = "terms") -> Column:
@@ -137,7 +154,7 @@ def source_divergence(docs: DataFrame, lang: str = "lang", source: str = "source
         F.struct(F.col("a").alias("x"), F.col("b").alias("y"), there.alias("value")),
         F.struct(F.col("b").alias("x"), F.col("a").alias("y"), back.alias("value")))).alias("part")
     pairs = one.join(other, "lang").where("a <> b").select(both_ways(alone + apart * F.col("terms"), alone)).select("part.*")
-    joint = corrections.select(both_ways(F.col("value"), F.col("value"))).select("part.*")
+    joint = corrections.groupBy("a", "b").agg(F.sum("value").alias("value")).select(both_ways(F.col("value"), F.col("value"))).select("part.*")
     distances = pairs.unionByName(joint).groupBy("x", "y").agg(F.sum("value").alias("value"))
     named = groups.select("lang", "source", "id")
     distances = distances.join(named.withColumnRenamed("id", "x"), "x").join(named.select(F.col("source").alias("item"), F.col("id").alias("y")), "y")
