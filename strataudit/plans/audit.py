@@ -165,7 +165,7 @@ def table_reports(pair: LayerPair, checks=DEFAULT_CHECKS, buckets: int = 4):
                 per_bk = kc.groupBy(*[col(k) for k in bk]).agg(
                     F.count_if(F.col("rows") > 1).alias("_dups"))
                 both = per_bk.agg(F.count(F.lit(1)).alias("bk_counts"),
-                                  F.sum("_dups").cast("bigint").alias("ods_pk_doubles"))
+                                  F.coalesce(F.sum("_dups"), F.lit(0)).cast("bigint").alias("ods_pk_doubles"))
                 extras.append(both if 1 in chosen else both.select("bk_counts"))
             else:
                 if 1 in chosen:

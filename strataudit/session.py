@@ -50,7 +50,7 @@ def committed(spark: SparkSession, path: str) -> bool:
     return files.exists(marker)
 
 
-def write_once(df: DataFrame, path: str, format: str = "parquet") -> None:
+def write_once(df: DataFrame, path: str, format: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` to its own folder unless an earlier attempt already committed it.
 
     A replayed micro-batch or restarted job calls this again with the same folder. Each
@@ -62,7 +62,7 @@ def write_once(df: DataFrame, path: str, format: str = "parquet") -> None:
         return
     parent, _, name = path.rstrip("/").rpartition("/")
     attempt = f"{parent}/_attempt-{uuid.uuid4().hex[:12]}"
-    df.write.format(format).save(attempt)
+    df.write.partitionBy(*partition_by).format(format).save(attempt)
     source, files = _file_system(spark, attempt)
     target, _ = _file_system(spark, path)
     if not files.rename(source, target):
