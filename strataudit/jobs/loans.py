@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from strataudit.operators import columns as colops
 from strataudit.operators import tables as tabops
 from strataudit.operators import versions as verops
+from strataudit.operators.quarantine import quarantine
 from strataudit.plans import audit as auditplan
-from strataudit.plans import sink
+from strataudit.plans import incremental, sink
 from strataudit.session import new_folder
 from strataudit.sources import catalog, layer, statistics
 from strataudit.spec import TableSpec
@@ -356,6 +357,21 @@ def audit_detail_run(spark: SparkSession, data_dir: str, env: str = "PROD", run_
     return sink.read_detail(spark, folder, env, run_id)
 
 
+def incremental_audit(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """What an audit of both loan histories reported after each day's loads.
+
+    ``state`` is the folder that keeps what the next audit needs; called with it again, only
+    files that were added to the histories are read. By default everything is read once.
+    """
+    state = state or new_folder(spark, "audit-state")
+    reports = []
+    for table in (CONTRACT, BALANCE):
+        path, described = f"{data_dir.rstrip('/')}/{LOAN_TABLES[table][0]}.parquet", spec(spark, data_dir, table)
+        incremental.audit_appended(spark, path, described, f"{state}/{table}")
+        reports.append(incremental.report_by_load_date(spark, layer.read_table(spark, path).schema, described, f"{state}/{table}"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # -- versions and increments -------------------------------------------------------------------
 
 
@@ -465,3 +481,13 @@ def increment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pair(spark, data_dir, CONTRACT)
     return verops.increment_diff(p.history, p.staging, p.spec)
 
+
+
+def quarantine_batch(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rows of the delivered contract batch that aren't fit to load, with their reasons.
+
+    They and the accepted rows are written to tables in ``folder``, by default a new one.
+    """
+    _, apart = quarantine(read(spark, data_dir, "stg_contract"), spec(spark, data_dir, CONTRACT),
+                          staging_lengths(spark, data_dir, CONTRACT), folder or new_folder(spark, "checked-batches"))
+    return apart

@@ -19,7 +19,7 @@ from strataudit.session import committed, materialize, shared_dir, write_once
 from strataudit.spec import TableSpec
 
 
-def _load_identity(staging: DataFrame, *mode: bool) -> str:
+def load_identity(staging: DataFrame, *mode: bool) -> str:
     """Names a load by the content of its batch, whatever the order of rows."""
     row = F.xxhash64(*[col(c) for c in staging.columns])
     content = staging.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1_000_003)))).first()
@@ -58,7 +58,7 @@ def recorded_increment(spark: SparkSession, history_path: str, staging: DataFram
     stopped half-way, works on the same rows. With ``current`` the batch is compared with the
     latest versions kept there and not with the whole history.
     """
-    load = _load_identity(staging, tombstones, *([True] if every_version else []))
+    load = load_identity(staging, tombstones, *([True] if every_version else []))
     path = load_record(history_path, load)
     history = spark.read.format(format).load(history_path)
     if not committed(spark, path):
