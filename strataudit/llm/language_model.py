@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from strataudit.llm.hashing import SPACED, by_range, distinct, mixed, ranges, text_words
 
 BLOCK_BYTES = 32_000_000
+#: Tokens scored at once within a block.
+PART_TOKENS = 500_000
 BEGIN, END = np.uint64(1), np.uint64(2)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -28,30 +30,50 @@ COUNTS = "words binary, word_counts binary, pairs binary, pair_counts binary"
 class Tokens:
     """The tokens of a block of texts, each text closed by an end token."""
 
-    def __init__(self, texts: pa.ChunkedArray):
+    def __init__(self, words: np.ndarray, begins: np.ndarray):
+        self.words, self.begins = words, begins
+
+    @classmethod
+    def of(cls, texts: pa.ChunkedArray) -> Tokens:
         words, begins = text_words(texts, SPACED)
-        self.words = np.insert(words, begins[1:], END)
-        self.begins = begins + np.arange(len(begins))
-        self.before = np.r_[BEGIN, self.words[:-1]]
-        self.before[self.begins[:-1]] = BEGIN
-        self.pairs = mixed(self.before * _STEP + self.words)
+        return cls(np.insert(words, begins[1:], END), begins + np.arange(len(begins)))
+
+    def pairs(self) -> np.ndarray:
+        """Each token with the one before it, or with the beginning of its text."""
+        pairs = np.empty_like(self.words)
+        pairs[1:] = self.words[:-1]
+        pairs[self.begins[:-1]] = BEGIN
+        pairs *= _STEP
+        pairs += self.words
+        return mixed(pairs)
+
+    def parts(self) -> Iterator[Tokens]:
+        """The same texts, a few at a time."""
+        row = 0
+        while row < len(self.begins) - 1:
+            last = max(row + 1, int(np.searchsorted(self.begins, self.begins[row] + PART_TOKENS, "right")) - 1)
+            yield Tokens(self.words[self.begins[row] : self.begins[last]], self.begins[row : last + 1] - self.begins[row])
+            row = last
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.begins[:-1])
 
 
+def _learned(values: np.ndarray, aside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and how often each occurs outside the texts set aside."""
+    unseen, times = distinct(values[aside])
+    known, counts = distinct(values)
+    counts[np.searchsorted(known, unseen)] -= times
+    return known, counts.astype(np.uint32)
+
+
 def _asked(buckets: int):
     def asked(block: pa.Table) -> pa.Table:
         """A block's distinct words and pairs with its training counts, one row per bucket that has any."""
-        tokens = Tokens(block["text"])
-        learns = np.repeat(~block["held_out"].to_numpy(), np.diff(tokens.begins))
-        groups = []
-        for values in (tokens.words, tokens.pairs):
-            known = distinct(values)[0]
-            seen, times = distinct(values[learns])
-            counts = np.zeros(len(known), np.uint32)
-            counts[np.searchsorted(known, seen)] = times
-            groups.append((known, counts))
+        tokens = Tokens.of(block["text"])
+        aside = np.repeat(block["held_out"].to_numpy(), np.diff(tokens.begins))
+        groups = [_learned(tokens.words, aside), _learned(tokens.pairs(), aside)]
+        del tokens, aside
         held, columns = by_range(buckets, *groups)
         return pa.table([pa.array(held), pa.repeat(block["block"][0], len(held)), *columns],
                         names=["bucket", "block", "words", "word_counts", "pairs", "pair_counts"])
@@ -87,29 +109,30 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct tokens of each batch of texts and how often they occur."""
     for batch in batches:
         if len(batch):
-            known, counts = distinct(Tokens(batch["text"]).words)
+            known, counts = distinct(Tokens.of(batch["text"]).words)
             yield pa.record_batch([pa.array(known.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
 def _scored(backoff: float, buckets: int, vocabulary: int, trained: int):
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
-        tokens = Tokens(block["text"])
-        words, pairs = distinct(tokens.words)[0], distinct(tokens.pairs)[0]
-        word_totals = _totals(answers, "word_totals", words, buckets)
-        seen = word_totals[np.searchsorted(words, tokens.words)]
-        arcs = _totals(answers, "pair_totals", pairs, buckets)[np.searchsorted(pairs, tokens.pairs)]
-        single = (seen + 1) / (trained + vocabulary + 1)
-        # A state has been left as often as its word was seen; texts begin as often as they end.
-        state = np.r_[0.0, seen[:-1]]
-        state[tokens.begins[:-1]] = word_totals[np.searchsorted(words, END)]
-        failure = np.log10(backoff / (state + backoff)) + np.log10(single)
-        weights = np.where(arcs > 0, np.log10((arcs + backoff * single) / (state + backoff)), failure)
-        return pa.table({
-            "id": block["id"], "held_out": block["held_out"],
-            "n_tokens": np.diff(tokens.begins), "n_known": tokens.per_text((seen > 0).astype(np.int64)),
-            "train_tokens": np.full(len(block), trained, np.int64),
-            "base_score": tokens.per_text(np.log10(single)), "score": tokens.per_text(weights)})
+        tokens = Tokens.of(block["text"])
+        words, pairs = distinct(tokens.words)[0], distinct(tokens.pairs())[0]
+        word_totals, pair_totals = _totals(answers, "word_totals", words, buckets), _totals(answers, "pair_totals", pairs, buckets)
+        begun = word_totals[np.searchsorted(words, END)]  # texts begin as often as they end
+        columns = []
+        for part in tokens.parts():
+            seen = word_totals[np.searchsorted(words, part.words)]
+            arcs = pair_totals[np.searchsorted(pairs, part.pairs())]
+            single = (seen + 1) / (trained + vocabulary + 1)
+            state = np.r_[0.0, seen[:-1]]  # a state has been left as often as its word was seen
+            state[part.begins[:-1]] = begun
+            failure = np.log10(backoff / (state + backoff)) + np.log10(single)
+            weights = np.where(arcs > 0, np.log10((arcs + backoff * single) / (state + backoff)), failure)
+            columns.append((np.diff(part.begins), part.per_text((seen > 0).astype(np.int64)), part.per_text(np.log10(single)), part.per_text(weights)))
+        n_tokens, n_known, base_score, score = map(np.concatenate, zip(*columns))
+        return pa.table({"id": block["id"], "held_out": block["held_out"], "n_tokens": n_tokens, "n_known": n_known,
+                         "train_tokens": np.full(len(block), trained, np.int64), "base_score": base_score, "score": score})
 
     return scored
 
