@@ -10,6 +10,8 @@ after a failure harmless.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +80,40 @@ def read_duplicate_keys(spark: SparkSession, sink: str, key) -> DataFrame:
     )
 
 
+def start_load_day_monitor(streams: dict[str, DataFrame], sink: str, checkpoint: str,
+                           load_ts: str = "tech_load_ts", available_now: bool = True) -> StreamingQuery:
+    """Log the days on which each table was loaded, from streams of their appended rows.
+
+    One query watches all tables. Its state holds the days seen, so each day is logged by the
+    first batch that brings it, and a restart goes on from the checkpoint.
+    """
+    days = [stream.select(F.lit(name).alias("table_name"), F.to_date(col(load_ts)).alias("load_date"))
+            for name, stream in streams.items()]
+    seen = reduce(DataFrame.unionByName, days).where("load_date IS NOT NULL").dropDuplicates(["table_name", "load_date"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{sink}/batch_id={batch_id}")
+
+    writer = seen.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_missed_loads(spark: SparkSession, sink: str) -> DataFrame:
+    """Alarms so far: each run of days on which a table that is due daily got no load.
+
+    Returns table_name, last_load_date (before the run), next_load_date (NULL while none came)
+    and missed_days, up to the latest load day of any table.
+    """
+    days = spark.read.schema("table_name string, load_date date").parquet(sink).distinct()
+    latest = days.agg(F.max("load_date").alias("latest"))
+    following = days.crossJoin(F.broadcast(latest)).selectExpr(  # one row
+        "table_name", "load_date AS last_load_date", "latest",
+        "lead(load_date) OVER (PARTITION BY table_name ORDER BY load_date) AS next_load_date")
+    missed = "datediff(coalesce(next_load_date, date_add(latest, 1)), last_load_date) - 1"
+    return following.selectExpr("table_name", "last_load_date", "next_load_date", f"{missed} AS missed_days").where("missed_days > 0")
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None,
                 format: str = "parquet") -> DataFrame:
     """Files arriving in ``folder`` as a stream, optionally a few files per batch."""
