@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strataudit.llm.columns import ascii_lower, row_key
+from strataudit.llm.columns import ascii_lower
 
 GRAM = 3
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -64,17 +64,20 @@ def _template_grams(spark: SparkSession, known: list[Template]) -> DataFrame:
 
 def license_scan(docs: DataFrame, id: str = "doc_id", text: str = "text", known: list[Template] | None = None,
                  drift: int = 3, coverage: float = 0.7) -> DataFrame:
-    """Find licenses in whole texts: one row per distinct row of (`id`, `text`).
+    """Find licenses in whole texts: one row per row of `docs`, whatever its id; repeated rows each have theirs.
 
     Returns the id, `n_words`, `spans` (label, exact, first and last word and coverage of each
     place, from 0), sorted. Exact templates need every word in order; others need `coverage` of
     their word runs on diagonals at most `drift` words apart. Null and empty texts have no words
     and no spans. The templates are a constant of the program, so they are broadcast.
+
+    Rows are told apart by their number in the order of reading, which files keep when a lost task
+    runs again. Write the result of a shuffle to a table before scanning it.
     """
     known = known or templates()
     spark = docs.sparkSession
     words = F.regexp_extract_all(ascii_lower(F.col(f"`{text}`")), F.lit(WORD), F.lit(0))
-    split = docs.select(F.col(f"`{id}`").alias("_id"), row_key(id, text).alias("_key"), words.alias("_words"))
+    split = docs.select(F.col(f"`{id}`").alias("_id"), F.monotonically_increasing_id().alias("_key"), words.alias("_words"))
     last = F.greatest(F.size("_words") - GRAM, F.lit(0))
     hashes = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(F.slice("_words", at + 1, GRAM)))
     runs = split.select("_id", "_key", "_words", F.posexplode(hashes).alias("_at", "_hash"))

@@ -12,7 +12,8 @@ def odd_documents(spark):
              "tail\n", "a b c d", "word " * 40_000, "under the mit under the mit license"]
     texts += [f"menu\nline {n} of its own\n MENU\t" for n in range(12)]
     rows = [(n, t, None if n % 5 == 0 else "en", None if n % 4 == 0 else f"s{n % 4}", None) for n, t in enumerate(texts)]
-    return spark.createDataFrame(rows + [(None, "no id\nmenu", None, None, None)], COLUMNS)
+    rows += [(None, "no id\nmenu", None, None, None)] * 2 + [rows[3], rows[5], rows[5], rows[6]]
+    return spark.createDataFrame(rows, COLUMNS)
 
 
 @pytest.fixture(scope="session")
