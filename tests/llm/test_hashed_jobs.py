@@ -176,16 +176,19 @@ def test_automaton_weights_add_up_to_one(spark):
 
 def test_nearest_vectors(spark, sf001, folder_of):
     odd = [(0, [0.5, -0.25, 1.0]), (50, [0.1]), (100, []), (150, None), (200, [float("nan"), 1.0]), (250, [float("inf")]),
-           (1, [0.5, -0.25, 1.0]), (2, [0.5, -0.25, 1.0]), (3, [-3.0, 2.0]), (4, [None]), (None, [9.0]), (300, [5e7, 5e7])]
+           (1, [0.5, -0.25, 1.0]), (2, [0.5, -0.25, 1.0]), (3, [-3.0, 2.0]), (4, [None]), (None, [9.0]), (300, [5e7, 5e7]),
+           (3, [-3.0, 2.0]), (50, [0.7, 2.0]), (0, [0.5, -0.25, 1.0])]  # repeated rows and ids
     folder = folder_of(embeddings=spark.createDataFrame(odd, "vec_id long, embedding array<float>"))
     none = folder_of(embeddings=spark.createDataFrame([], "vec_id long, embedding array<float>"))
     for where in (sf001, folder, none):
-        vectors = {r.vec_id: [math.floor(256 * x) for x in r.embedding] for r in spark.read.parquet(f"{where}/embeddings.parquet").collect()
-                   if r.vec_id is not None and r.embedding is not None and all(x is not None and math.isfinite(x) for x in r.embedding)}
+        vectors = [(r.vec_id, tuple(math.floor(256 * x) for x in r.embedding)) for r in spark.read.parquet(f"{where}/embeddings.parquet").collect()
+                   if r.vec_id is not None and r.embedding is not None and all(x is not None and math.isfinite(x) for x in r.embedding)]
         expected = Counter()
-        for q in (q for q in vectors if q % 50 == 0):
-            scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
-            expected.update((q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:5]))
+        for query in {v for v in vectors if v[0] % 50 == 0}:
+            others = vectors.copy()
+            others.remove(query)
+            scores = sorted((-sum(a * b for a, b in zip(query[1], v)), i) for i, v in others)
+            expected.update((query[0], rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:5]))
         assert rows(jobs.nearest_vectors(spark, where), "query_id", "rank", "vec_id", "score") == expected
 
 
@@ -193,13 +196,23 @@ def test_pruned_search_equals_full_search():
     rng = np.random.default_rng(1)
     vectors = (rng.normal(size=(1000, 6)) * np.linspace(1, 30, 1000)[:, None]).astype(np.int64)
     ids = np.arange(1000)
-    names, scores = nearest.best_in_chunk(ids[:40], vectors[:40], ids, vectors, 5)
+    names, scores, _ = nearest.best_in_chunk(vectors[:40], ids, vectors, 5)
     full = vectors[:40] @ vectors.T
-    full[np.arange(40), np.arange(40)] = np.iinfo(np.int64).min
-    order = np.lexsort((np.broadcast_to(ids, full.shape), -full.astype(float)), axis=1)[:, :5]
+    order = np.lexsort((np.broadcast_to(ids, full.shape), ~full), axis=1)[:, :5]
     assert (names == order).all() and (scores == np.take_along_axis(full, order, 1)).all()
 
 
+def test_most_blocks_of_clustered_vectors_are_skipped():
+    rng = np.random.default_rng(2)
+    centers = rng.normal(size=(32, 24)) * 100
+    vectors = (centers[rng.integers(0, 32, 8192)] + rng.normal(size=(8192, 24)) * 5).astype(np.int64)
+    order = nearest.by_likeness(vectors)
+    assert sorted(order) == list(range(8192))
+    _, scores, scored = nearest.best_in_chunk(vectors[:50], order, vectors[order], 5)
+    assert (scores == -np.sort(-(vectors[:50] @ vectors.T), axis=1)[:, :5]).all()
+    assert scored < 0.2 * 50 * 8192 / nearest.BLOCK
+
+
 def test_benchmark_and_text_that_repeat_one_word(spark):
     rows = spark.createDataFrame([(1, "word " * 40_000)], "id long, text string")
     found = jobs.contamination.benchmark_matches(rows, rows, id="id", item_id="id").collect()
