@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strataudit.llm import hashing, jobs, near_copies, nearest, repeats
@@ -89,9 +90,10 @@ def groups(sets, percent):
     return {d: root(d) for d in sets}
 
 
-@pytest.mark.parametrize("weight", [near_copies.GROUP_WEIGHT, 4_000])
-def test_near_copies(spark, corpus, texts, weight, monkeypatch):
+@pytest.mark.parametrize("weight, bucket", [(near_copies.GROUP_WEIGHT, near_copies.LARGE_BUCKET), (4_000, 3)])
+def test_near_copies(spark, corpus, texts, weight, bucket, monkeypatch):
     monkeypatch.setattr(near_copies, "GROUP_WEIGHT", weight)  # small groups split clusters into parts
+    monkeypatch.setattr(near_copies, "LARGE_BUCKET", bucket)
     if len({d for d, _, _ in texts}) < len(set(texts)):
         pytest.skip("ids name different texts")
     sets = {d: shingles(t) for d, t, _ in texts}
@@ -100,6 +102,33 @@ def test_near_copies(spark, corpus, texts, weight, monkeypatch):
     assert rows(jobs.near_copies(spark, corpus), "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def test_only_similar_sets_of_a_bucket_become_candidates():
+    rng = np.random.default_rng(5)
+    shared = rng.integers(0, 2**63, 300, dtype=np.uint64)
+    own = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)
+    # A bucket of 60 sets that are half alike; the last three are copies of the third but for a few shingles.
+    sets = [np.r_[shared, own(150)] for _ in range(57)]
+    sets += [np.r_[sets[2][:-4], own(4)] for _ in range(3)]
+    signatures = [near_copies.packed(near_copies.minima(s)).tobytes() for s in sets]
+    group = pa.table({"first": np.arange(60), "band": np.zeros(60, np.int32), "key": np.zeros(60, np.int64), "signature": signatures})
+    links = near_copies._candidates(near_copies.least_estimate(85))(group).to_pylist()
+    found = groups_of_links(60, [(r["a"], r["b"]) for r in links])
+    assert len({found[i] for i in (2, 57, 58, 59)}) == 1 and len(set(found)) > 50
+
+
+def groups_of_links(count, links):
+    label = list(range(count))
+    for a, b in links:
+        label = [label[a] if x == label[b] else x for x in label]
+    return label
+
+
+@pytest.mark.parametrize("percent, rows", [(80, 5), (85, 6)])
+def test_bands_follow_from_the_similarity(percent, rows):
+    assert near_copies.band_rows(percent) == rows
+    assert (1 - (percent / 100) ** rows) ** (near_copies.MINIMA // rows) <= near_copies.MISSED
+
+
 def repeated(texts, size):
     """For each text, which bytes lie in a string of `size` bytes that starts twice anywhere."""
     data = [t.encode() for t in texts]
