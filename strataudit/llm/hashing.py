@@ -66,7 +66,11 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
     A slice is about 64 KB, so that the arrays made from it stay in a core's cache. A null counts as an empty text. A text is never cut: one longer than a slice stands alone.
     """
     if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
+        before = 0
+        for chunk in column.chunks:
+            yield from ((before + row, data, offsets) for row, data, offsets in text_slices(chunk))
+            before += len(chunk)
+        return
     column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
@@ -118,9 +122,14 @@ def grams(words: np.ndarray, size: int) -> np.ndarray:
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order and how often each occurs."""
-    ordered = np.sort(values)
-    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.zeros(0, np.int64)
-    return ordered[first], np.diff(np.r_[first, len(ordered)])
+    return runs(np.sort(values))
+
+
+def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of an ascending array and how often each occurs."""
+    changes = np.ones(len(ordered) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=changes[1:-1])
+    return ordered[changes[:-1]], np.diff(np.flatnonzero(changes))
 
 
 def ranges(ordered: np.ndarray, buckets: int) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataudit.llm.hashing import SPACED, by_range, distinct, mixed, ranges, text_words
+from strataudit.llm.hashing import SPACED, by_range, distinct, hashed_words, mixed, ranges, runs, text_slices
 
 BLOCK_BYTES = 32_000_000
 #: Tokens scored at once within a block.
@@ -34,9 +34,13 @@ class Tokens:
         self.words, self.begins = words, begins
 
     @classmethod
-    def of(cls, texts: pa.ChunkedArray) -> Tokens:
-        words, begins = text_words(texts, SPACED)
-        return cls(np.insert(words, begins[1:], END), begins + np.arange(len(begins)))
+    def of(cls, texts: pa.Array | pa.ChunkedArray) -> Tokens:
+        words, lengths = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        for _, data, offsets in text_slices(texts):
+            hashed, begins = hashed_words(data, offsets, SPACED)
+            words.append(np.insert(hashed, begins[1:], END))
+            lengths.append(np.diff(begins) + 1)
+        return cls(np.concatenate(words), np.cumsum(np.concatenate(lengths)))
 
     def pairs(self) -> np.ndarray:
         """Each token with the one before it, or with the beginning of its text."""
@@ -45,7 +49,9 @@ class Tokens:
         pairs[self.begins[:-1]] = BEGIN
         pairs *= _STEP
         pairs += self.words
-        return mixed(pairs)
+        for at in range(0, len(pairs), PART_TOKENS):
+            pairs[at : at + PART_TOKENS] = mixed(pairs[at : at + PART_TOKENS])
+        return pairs
 
     def parts(self) -> Iterator[Tokens]:
         """The same texts, a few at a time."""
@@ -60,49 +66,84 @@ class Tokens:
 
 
 def _learned(values: np.ndarray, aside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values and how often each occurs outside the texts set aside."""
+    """The distinct values and how often each occurs outside the texts set aside; sorts `values`."""
     unseen, times = distinct(values[aside])
-    known, counts = distinct(values)
+    values.sort()
+    known, counts = runs(values)
     counts[np.searchsorted(known, unseen)] -= times
     return known, counts.astype(np.uint32)
 
 
 def _asked(buckets: int):
-    def asked(block: pa.Table) -> pa.Table:
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's distinct words and pairs with its training counts, one row per bucket that has any."""
-        tokens = Tokens.of(block["text"])
-        aside = np.repeat(block["held_out"].to_numpy(), np.diff(tokens.begins))
-        groups = [_learned(tokens.words, aside), _learned(tokens.pairs(), aside)]
-        del tokens, aside
-        held, columns = by_range(buckets, *groups)
-        return pa.table([pa.array(held), pa.repeat(block["block"][0], len(held)), *columns],
-                        names=["bucket", "block", "words", "word_counts", "pairs", "pair_counts"])
+        texts, aside = [], []
+        for batch in batches:  # texts are let go as soon as their words are hashed
+            texts.append(Tokens.of(batch["text"]))
+            aside.append(np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), np.diff(texts[-1].begins)))
+            block = batch["block"][0].as_py()
+            del batch
+        aside = np.concatenate(aside)
+        words = _learned(np.concatenate([t.words for t in texts]), aside)
+        pairs = _learned(np.concatenate([texts.pop(0).pairs() for _ in range(len(texts))]), aside)
+        held, columns = by_range(buckets, words, pairs)
+        del pairs, words, aside
+        messages = pa.record_batch([pa.array(held), pa.array(np.full(len(held), block)), *columns],
+                                   names=["bucket", "block", "words", "word_counts", "pairs", "pair_counts"])
+        step = 1 + len(held) // 16
+        yield from (messages.slice(at, step) for at in range(0, len(held), step))
 
     return asked
 
 
+def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
+    """For each array of ascending hashes, what each of them counts over all arrays.
+
+    The arrays are gone through in eight ranges of hashes, so that only small parts are sorted together.
+    """
+    longest = max(hashes, key=len)
+    edges = longest[:: len(longest) // 8 + 1][1:]
+    cuts = [np.r_[0, np.searchsorted(h, edges), len(h)] for h in hashes]
+    sums = [np.zeros(len(h), np.int64) for h in hashes]
+    for n in range(len(edges) + 1):
+        places = [slice(cut[n], cut[n + 1]) for cut in cuts]
+        flat = np.concatenate([h[place] for h, place in zip(hashes, places)])
+        if len(flat):
+            order = np.argsort(flat)
+            known, times = runs(flat[order])
+            ordered = np.concatenate([c[place] for c, place in zip(counts, places)])[order]
+            totals = np.add.reduceat(ordered, np.cumsum(times) - times, dtype=np.int64)
+            for own, h, place in zip(sums, hashes, places):
+                own[place] = totals[np.searchsorted(known, h[place])]
+    return sums
+
+
 def _answered(bucket: pa.Table) -> pa.Table:
     """Training counts over all blocks, in the order in which each block asked."""
     answers = []
     for kind in ("word", "pair"):
         hashes = [np.frombuffer(b.as_buffer(), np.uint64) for b in bucket[f"{kind}s"]]
-        counts = np.concatenate([np.frombuffer(b.as_buffer(), np.uint32) for b in bucket[f"{kind}_counts"]])
-        flat = np.concatenate(hashes)
-        order = np.argsort(flat)
-        known, times = distinct(flat)
-        totals = np.add.reduceat(counts[order].astype(np.int64), np.cumsum(times) - times) if len(flat) else np.zeros(0, np.int64)
-        answers.append(pa.array([totals[np.searchsorted(known, h)].astype(np.uint32 if totals.max(initial=0) < 2**32 else np.int64).tobytes()
-                                 for h in hashes], pa.binary()))
+        counts = [np.frombuffer(b.as_buffer(), np.uint32) for b in bucket[f"{kind}_counts"]]
+        answers.append(pa.array([own.astype(np.uint32 if own.max(initial=0) < 2**32 else np.int64).tobytes()
+                                 for own in _summed(hashes, counts)], pa.binary()))
     return pa.table([bucket["block"], bucket["bucket"], *answers], names=["block", "bucket", "word_totals", "pair_totals"])
 
 
 def _totals(answers: pa.Table, column: str, asked: np.ndarray, buckets: int) -> np.ndarray:
     """The answers of all buckets for a block's distinct hashes, as one array of counts."""
     within, held = ranges(asked, buckets), answers["bucket"].to_numpy()
-    sizes = np.searchsorted(within, held, "right") - np.searchsorted(within, held)
-    parts = [np.frombuffer(b.as_buffer(), np.uint32 if len(b.as_buffer()) == 4 * n else np.int64)
-             for b, n in zip(answers[column], sizes)]
-    return np.concatenate(parts).astype(np.float64)
+    order = np.argsort(held)
+    sizes = np.searchsorted(within, held[order], "right") - np.searchsorted(within, held[order])
+    parts = (answers[column][int(at)].as_buffer() for at in order)
+    return np.concatenate([np.frombuffer(b, np.uint32 if len(b) == 4 * n else np.int64) for b, n in zip(parts, sizes)])
+
+
+def _looked_up(totals: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The total of each value. Values are searched in ascending order, which keeps to the processor's cache."""
+    order = np.argsort(values)
+    found = np.empty(len(values))
+    found[order] = totals[np.searchsorted(known, values[order])]
+    return found
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,15 +156,16 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _scored(backoff: float, buckets: int, vocabulary: int, trained: int):
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket")
         tokens = Tokens.of(block["text"])
-        words, pairs = distinct(tokens.words)[0], distinct(tokens.pairs())[0]
+        words, pairs = distinct(tokens.words)[0], tokens.pairs()
+        pairs.sort()
+        pairs = runs(pairs)[0]
         word_totals, pair_totals = _totals(answers, "word_totals", words, buckets), _totals(answers, "pair_totals", pairs, buckets)
-        begun = word_totals[np.searchsorted(words, END)]  # texts begin as often as they end
+        begun = float(word_totals[np.searchsorted(words, END)])  # texts begin as often as they end
         columns = []
         for part in tokens.parts():
-            seen = word_totals[np.searchsorted(words, part.words)]
-            arcs = pair_totals[np.searchsorted(pairs, part.pairs())]
+            seen = _looked_up(word_totals, words, part.words)
+            arcs = _looked_up(pair_totals, pairs, part.pairs())
             single = (seen + 1) / (trained + vocabulary + 1)
             state = np.r_[0.0, seen[:-1]]  # a state has been left as often as its word was seen
             state[part.begins[:-1]] = begun
