@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from strataudit.operators import columns as colops
 from strataudit.operators import tables as tabops
 from strataudit.operators import versions as verops
+from strataudit.operators.key_sketches import compare_keys, key_sketches
 from strataudit.operators.quarantine import quarantine
 from strataudit.plans import audit as auditplan
 from strataudit.plans import incremental, sink
-from strataudit.session import new_folder
+from strataudit.session import new_folder, write_once
 from strataudit.sources import catalog, layer, statistics
-from strataudit.spec import TableSpec
+from strataudit.spec import LOAD_TS, TableSpec
 
 HISTORY_SCHEMA = "ODS_LOANS"
 STAGING_SCHEMA = "STG_LOANS"
@@ -190,6 +191,21 @@ def approx_business_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layer_key_overlap(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Business keys that history and staging share and that either lacks, estimated per loan table.
+
+    The sketches of each load date are stored in ``folder``, by default a new one, and compared from there.
+    Sketches that the folder already holds are not made again.
+    """
+    folder, compared = folder or new_folder(spark, "key-sketches"), []
+    for table, (history, staging, key) in LOAN_TABLES.items():
+        for name in (history, staging):
+            write_once(key_sketches(read(spark, data_dir, name), [key], LOAD_TS), f"{folder}/{name}")
+        counts = compare_keys(*(spark.read.parquet(f"{folder}/{name}") for name in (history, staging)))
+        compared.append((table, counts.toDF("history_keys", "staging_keys", "shared_keys", "only_history", "only_staging", "margin")))
+    return _per_table(compared)
+
+
 def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each duplicated history key with its copies and distinct whole rows."""
     s = spec(spark, data_dir, CONTRACT)
