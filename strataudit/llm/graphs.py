@@ -17,13 +17,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to its least neighbour."""
     both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("root")).select("a", F.least("a", "root").alias("root"))
-    return _ordered(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")))
+    return _ordered(both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("root").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("root"))
-    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    moved = edges.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
     return _ordered(moved.unionAll(least.select("a", F.col("root").alias("b"))))
 
 
@@ -32,7 +32,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns `a` and `b` of one orderable type; loops and repeats do no harm. Stars
     are formed by turns until nothing changes, which takes about as many rounds as the logarithm of
-    the longest path. A hub's edges are joined to its minimum and never gathered in one row.
+    the longest path. A hub's edges are joined to its minimum and never gathered in one row. Joins
+    merge sorted rows, so that no table as long as the graph is sent to the driver.
     """
     stars, before = materialize(_ordered(edges), "edges"), None
     while True:

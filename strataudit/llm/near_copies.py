@@ -191,10 +191,11 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", size: i
         F.min("id").alias("first"), F.first("bands").alias("bands"), F.first("signature").alias("signature"),
         F.first("n_shingles").alias("n_shingles")), "classes")
 
+    # Spark takes the size of packed files for that of the rows made from them, and would broadcast all bands.
     keys = classes.select("first", "signature", F.posexplode("bands").alias("band", "key"))
     heads = keys.groupBy("band", "key").agg(
         F.min("first").alias("head"), F.max("first").alias("tail"), F.count(F.lit(1)).alias("size")).where("head <> tail")
-    shared = keys.join(heads, ["band", "key"])
+    shared = keys.join(heads.hint("merge"), ["band", "key"])
     # Sets of a very large bucket all join its first one's cluster, so that no task has to hold the bucket.
     large = shared.where(F.col("size") > LARGE_BUCKET).select(F.col("first").alias("a"), F.col("head").alias("b"))
     places = 1 + classes.count() * (MINIMA // band_rows(percent)) // GROUP_KEYS
@@ -202,13 +203,13 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", size: i
              .groupBy(F.pmod(F.xxhash64("band", "key"), F.lit(places)).alias("place"))
              .applyInArrow(_candidates(least_estimate(percent)), "a long, b long"))
     candidates = alike.unionAll(large).where("a <> b")
-    members = components(candidates).join(classes.select(F.col("first").alias("node"), "n_shingles"), "node")
+    members = components(candidates).join(classes.select(F.col("first").alias("node"), "n_shingles").hint("merge"), "node")
     members = materialize(members.withColumn("weight", F.col("n_shingles") + DOC_WEIGHT), "members")
 
     # Small clusters share groups of bounded weight; a large one is split into parts that meet in pairs.
     weights = members.groupBy("component").agg(F.sum("weight").alias("total"))
     groups = 1 + (members.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0] // GROUP_WEIGHT)
-    sized = members.join(weights, "component").withColumn("parts", F.ceil(F.col("total") / GROUP_WEIGHT))
+    sized = members.join(weights.hint("merge"), "component").withColumn("parts", F.ceil(F.col("total") / GROUP_WEIGHT))
     sized = sized.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     placed = sized.withColumn("other", other).select(
@@ -219,8 +220,8 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", size: i
     links = placed.hint("merge").join(texts, "id").groupBy("place").applyInArrow(_links(size, percent), "a long, b long")
     linked = components(links)
 
-    owners = classes.join(linked, classes["first"] == linked["node"], "left").select(
+    owners = classes.join(linked.hint("merge"), classes["first"] == linked["node"], "left").select(
         F.col("digest").alias("_digest"), F.coalesce("component", "first").alias("component"))
-    rows = prints.join(owners, F.col("digest") == F.col("_digest"), "left")
+    rows = prints.join(owners.hint("merge"), F.col("digest") == F.col("_digest"), "left")
     own = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return rows.select(F.col("id").alias(id), "n_shingles", own.alias("component_id"))
