@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from strataudit.jobs import warehouses
+from strataudit.operators import relations
 from strataudit.operators.relations import related_columns, smallest_keys
 from strataudit.streaming import monitors
 
@@ -53,3 +54,16 @@ def test_missed_loads_after_a_restart(spark, scratch):
     found = {(r.table_name, r.last_load_date.day, r.next_load_date and r.next_load_date.day, r.missed_days)
              for r in monitors.read_missed_loads(spark, f"{scratch}/days").collect()}
     assert found == {("a", 2, 5, 2), ("a", 5, 9, 3), ("b", 4, None, 5)}
+
+
+def test_sets_that_fail_on_a_part_are_not_tested_on_all_rows(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("id AS a", "id % 700 AS b", "id % 2 AS c", "id DIV 700 AS d")
+    whole, agreeing = [], relations._agreeing_rows
+
+    def watched(rows, names, sets, parts):
+        whole.extend(sorted(s) for s in sets if parts == 1)
+        return agreeing(rows, names, sets, parts)
+
+    monkeypatch.setattr(relations, "_agreeing_rows", watched)
+    assert smallest_keys(rows) == [("a",), ("b", "d")]
+    assert [0] in whole and [1, 3] in whole and [1] not in whole
