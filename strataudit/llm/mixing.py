@@ -91,23 +91,26 @@ def mixed(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
     targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")), weights, most)
     seats = targets.withColumn("seats", F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block).cast("long"))
     quotas = highest_quotients(seats, "target", "seats", "source", []).drop("seats")
-    quotas = quotas.withColumn("shards", F.least(F.lit(CELLS), F.ceil(F.col("source_size") / shard_words)).cast("long"))
+    shards = F.greatest(F.lit(1), F.least(F.lit(CELLS), F.ceil(F.col("source_size") / shard_words))).cast("long")
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    quotas = materialize(quotas.withColumn("shards", shards).withColumn("number", number), "mix-sources")
 
     same = cells["source"].eqNullSafe(quotas["source"])
-    placed = cells.join(quotas, same).drop(quotas["source"]).withColumn("shard", F.col("cell") % F.greatest("shards", F.lit(1)))
-    head = ["source", "source_size", "target", "won", "shard"]
-    shards = placed.groupBy(*head).agg(F.sum("cell_size").alias("shard_size"), F.collect_list("cell").alias("cells"))
+    placed = cells.join(quotas, same).drop(quotas["source"]).withColumn("shard", F.col("cell") % F.col("shards"))
+    shards = placed.groupBy("source", "number", "won", "shard").agg(F.sum("cell_size").alias("shard_size"))
     shards = highest_quotients(shards.withColumnRenamed("won", "seats"), "shard_size", "seats", "shard", ["source"])
     blocks = F.greatest(F.lit(1), F.ceil(F.col("shard_size") / block))
     plan = materialize(
         shards.withColumn("blocks", blocks).withColumn("won", F.least("won", most * F.col("blocks")))
-        .select(F.col("source").alias("_source"), "source_size", "target", F.col("shard").alias("_shard"), "blocks",
+        .select(F.col("number").alias("_number"), F.col("shard").alias("_shard"), "blocks",
                 F.floor(F.col("won") / F.col("blocks")).alias("rounds"), (F.col("won") % F.col("blocks")).alias("once_more"),
-                F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), "blocks").alias("start"),
-                F.explode("cells").alias("_cell")), "mix-plan")
+                F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), "blocks").alias("start")), "mix-plan")
 
-    dealt = sized.join(plan, sized[f"`{source}`"].eqNullSafe(plan["_source"]) & (sized["_cell"] == plan["_cell"]))
-    order = Window.partitionBy("_source", "_shard").orderBy("_draw", f"`{id}`", "size")
+    # Documents meet their shard's plan and its other documents by the same columns, so texts travel once.
+    sources = quotas.select(F.col("source").alias("_source"), F.col("number").alias("_number"), "source_size", "target", "shards")
+    known = sized.join(sources, sized[f"`{source}`"].eqNullSafe(sources["_source"])).withColumn("_shard", F.col("_cell") % F.col("shards"))
+    dealt = known.join(plan, ["_number", "_shard"])
+    order = Window.partitionBy("_number", "_shard").orderBy("_draw", f"`{id}`", "size")
     upto = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     taken = _taken_before(F.col("_upto"), block) - _taken_before(F.col("_upto") - F.col("size"), block)
     return dealt.withColumn("_upto", upto).withColumn("taken", taken.cast("long")).select(
