@@ -32,6 +32,9 @@ RESULT_SCHEMA = (
     "actual bigint, gap_rows bigint, increment_ok boolean"
 )
 
+#: Batches of up to so many rows have their keys sent to every task, which spares dealing out the history.
+FEW_ROWS = 250_000
+
 
 def version_order(df: DataFrame, key, load_ts: str, technical=()) -> str:
     """SQL ordering of candidate versions within a key: newest load time first (NULL last),
@@ -438,8 +441,15 @@ def successive_rows(history: DataFrame, staging: DataFrame, spec: TableSpec) ->
     types = {f.name: f.dataType for f in history.schema.fields}
     arrived = staging.where(all_present([col(c) for c in [*key, ts]]))
     new = latest_per_key(arrived, [*key, ts], ts, spec.technical)
-    same_key = F.expr(" AND ".join(f"h.{ident(k)} = s.{ident(k)}" for k in key))
-    touched = history.alias("h").join(arrived.select(*[col(k) for k in key]).alias("s"), same_key, "left_semi")
+    # One key may hold a large share of the history. Partial maxima find its latest time, and whole
+    # rows are dealt by key and time, so they don't meet in one task.
+    same_key = " AND ".join(f"h.{ident(k)} = s.{ident(k)}" for k in key)
+    keys = [col(k) for k in key]
+    latest = history.groupBy(*keys).agg(F.max(col(ts)).alias("_latest")).alias("h").join(
+        arrived.select(*keys).distinct().alias("s"), F.expr(same_key), "left_semi")
+    if arrived.count() <= FEW_ROWS:
+        latest = F.broadcast(latest)
+    touched = history.alias("h").join(latest.alias("s"), F.expr(f"{same_key} AND h.{ident(ts)} <=> s._latest"), "left_semi")
     old = latest_per_key(touched.select(*[col(c) for c in [*key, *business, ts, *([flag] if flag else [])]]),
                          key, ts, spec.technical)
 

@@ -54,3 +54,17 @@ def test_latest_per_key_limits_before_the_shuffle(spark, sf001):
 def test_reconciliation_pushes_load_time_filters(spark, sf001):
     text = plan(loans.increment_with_deletes(spark, sf001))
     assert "LessThan(tech_load_ts" in text and "GreaterThanOrEqual(tech_load_ts" in text
+
+
+def test_versions_of_one_key_are_dealt_out_by_load_time(spark, sf001, monkeypatch):
+    pair = loans.pair(spark, sf001, loans.CONTRACT)
+    few = verops.successive_rows(pair.history, pair.staging, pair.spec)
+    monkeypatch.setattr(verops, "FEW_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        many = verops.successive_rows(pair.history, pair.staging, pair.spec)
+        dealt = re.findall(r"Left keys \[\d+\]: (.*)\n.*\nJoin type: LeftSemi", plan(many))
+        assert any("contract_id" in keys and "tech_load_ts" in keys for keys in dealt), dealt
+        assert many.count() == few.count() and many.exceptAll(few).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
